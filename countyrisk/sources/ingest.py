@@ -111,16 +111,21 @@ def csv_text_stream(
     path: str,
     columns: list[str],
     max_files_per_trigger: int | None = None,
+    check_header: bool = True,
 ) -> DataFrame:
     """Stream of newly landed CSV files under ``path``, every field as text.
 
     Files are found recursively; each is read once, tracked by the query's
     checkpoint. ``max_files_per_trigger`` bounds the size of one micro-batch.
+    With ``check_header`` a file whose header names differ from ``columns``
+    (for example reordered columns) fails the query instead of being read
+    into the wrong fields.
     """
     reader = (
         spark.readStream.schema(text_schema(columns))
         .options(**CSV_OPTIONS)
         .option("recursiveFileLookup", "true")
+        .option("enforceSchema", "false" if check_header else "true")
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
