@@ -12,6 +12,7 @@ driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -133,12 +134,16 @@ def fit_candidates(
     models_dir: str,
     feature_sets: list[str] | None = None,
     model_names: list[str] | None = None,
+    parallel_fits: int = 4,
 ) -> list[FittedCandidate]:
     """Fit and save each candidate: feature sets in order, then models in order.
 
     The training rows are spread over the cluster's task slots and kept in
     memory (spilling to disk) for the iterative fits; a lost block is
-    recomputed from the stored split.
+    recomputed from the stored split. The fits are independent, so they are
+    submitted from parallel threads: logistic iterations are many small
+    jobs, and running candidates side by side keeps the executors busy.
+    Results keep the fitting order.
     """
     spark = prepared.rows.sparkSession
     slots = spark.sparkContext.defaultParallelism
@@ -146,16 +151,20 @@ def fit_candidates(
     if train.rdd.getNumPartitions() < slots:
         train = train.repartition(slots)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    plan = [(fs, mn) for fs in (feature_sets or list(FEATURE_SETS)) for mn in (model_names or MODEL_NAMES)]
     try:
         weights = models.balanced_weights(train)
-        fitted = []
-        for fs in feature_sets or list(FEATURE_SETS):
-            for mn in model_names or MODEL_NAMES:
-                run_id = models.run_id_for(fs, mn, prepared.strategy, prepared.split_date, models_dir)
-                model = _fit(mn, train, FEATURE_SETS[fs], weights)
-                path = f"{models_dir}/{run_id}"
-                model.write().overwrite().save(path)
-                fitted.append(FittedCandidate(fs, mn, run_id, model, path))
+
+        def fit_one(candidate: tuple[str, str]) -> FittedCandidate:
+            fs, mn = candidate
+            run_id = models.run_id_for(fs, mn, prepared.strategy, prepared.split_date, models_dir)
+            model = _fit(mn, train, FEATURE_SETS[fs], weights)
+            path = f"{models_dir}/{run_id}"
+            model.write().overwrite().save(path)
+            return FittedCandidate(fs, mn, run_id, model, path)
+
+        with ThreadPoolExecutor(max_workers=max(1, min(len(plan), parallel_fits))) as pool:
+            fitted = list(pool.map(fit_one, plan))
     finally:
         train.unpersist()
     return fitted

@@ -12,11 +12,15 @@ that arrived since the previous one and then stops:
 County-days cannot be appended: a late line revises a day that is already
 stored. Step 4 therefore collects the dates a micro-batch touches (at most
 one per calendar day of the span), recomputes those dates from the cleaned
-tables, which are partitioned by date so only those partitions are read,
-and replaces exactly those date partitions of the county-day table with a
-dynamic partition overwrite. Replaying a batch after a failure recomputes
-the same dates from the same or newer cleaned rows, so results never
-double-count, whatever the lateness of the input.
+tables and replaces them in the county-day table. Cleaned readings and
+county-days are stored by month: raw files arrive monthly (and resends
+yearly), so a micro-batch touches whole months anyway, and month folders
+keep files large. A recompute reads only the touched months and, within
+them, only rows of the touched dates; each touched month of the county-day
+table is rewritten with a dynamic partition overwrite, keeping its
+untouched dates. Replaying a batch after a failure recomputes the same
+dates from the same or newer cleaned rows, so results never double-count,
+whatever the lateness of the input.
 """
 
 from __future__ import annotations
@@ -39,10 +43,17 @@ from countyrisk.schema import (
     RAW_OUTAGE_SCHEMA,
     RESCUE_COLUMN,
 )
+from countyrisk.functions.calendar import month_start
 from countyrisk.session import use_utc
 from countyrisk.sources.ingest import bronze_rows, csv_header, csv_text_stream, with_lineage
 from countyrisk.sources.sinks import append_stream, overwrite_partitions
 
+CLEAN_STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
+
+COUNTY_DAY_STORED_SCHEMA = T.StructType(
+    [*COUNTY_DAY_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)]
+)
+
 BRONZE_SCHEMA = T.StructType(
     [
         *RAW_OUTAGE_SCHEMA.fields,
@@ -124,9 +135,9 @@ def clean_outage_stream(spark: SparkSession, paths: PipelinePaths) -> int:
     """Append cleaned rows for the raw-table rows added since the last run."""
     use_utc(spark)
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.bronze)
-    cleaned = clean_readings(bronze)
+    cleaned = with_month(clean_readings(bronze))
     return _run(
-        append_stream(cleaned, paths.silver_outages, paths.checkpoint("silver_outages"), ["event_date"])
+        append_stream(cleaned, paths.silver_outages, paths.checkpoint("silver_outages"), ["event_month"])
     )
 
 
@@ -141,41 +152,70 @@ def clean_provider_stream(
     use_utc(spark)
     columns = csv_header(spark, paths.provider_source)
     raw = csv_text_stream(spark, paths.provider_source, columns, max_files_per_trigger)
-    cleaned = clean_readings(with_lineage(raw, paths.landing_root))
+    cleaned = with_month(clean_readings(with_lineage(raw, paths.landing_root)))
     return _run(
-        append_stream(cleaned, paths.silver_provider, paths.checkpoint("silver_provider"), ["event_date"])
+        append_stream(cleaned, paths.silver_provider, paths.checkpoint("silver_provider"), ["event_month"])
     )
 
 
+def with_month(df: DataFrame) -> DataFrame:
+    """Add the month partition column of stored readings and county-days."""
+    return df.withColumn("event_month", month_start(F.col("event_date")))
+
+
+def read_cleaned_by_month(spark: SparkSession, path: str) -> DataFrame:
+    """A cleaned-readings table with its month partition column."""
+    return spark.read.schema(CLEAN_STORED_SCHEMA).parquet(path)
+
+
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
     """A cleaned-readings table in the standard column order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    return read_cleaned_by_month(spark, path).select(*CLEAN_COLUMNS)
 
 
 def read_county_days(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
     """The county-day table in the standard column order."""
-    return spark.read.schema(COUNTY_DAY_SCHEMA).parquet(paths.county_days).select(*COUNTY_DAY_COLUMNS)
+    return spark.read.schema(COUNTY_DAY_STORED_SCHEMA).parquet(paths.county_days).select(*COUNTY_DAY_COLUMNS)
 
 
 def recompute_dates(
     spark: SparkSession, paths: PipelinePaths, dates: list, threshold: int = MAJOR_OUTAGE_THRESHOLD
 ) -> None:
-    """Recompute the county-days of ``dates`` from both cleaned tables and
-    replace those date partitions of the county-day table."""
+    """Recompute the county-days of ``dates`` and replace them in the table.
+
+    Only the cleaned-table partitions of ``dates`` are read. The county-day
+    table is stored by month, so each touched month is rewritten from the
+    recomputed dates plus its untouched dates, staged first so no partition
+    is read while it is being overwritten.
+    """
     if not dates:
         return
+    months = sorted({d.replace(day=1) for d in dates})
     wanted = F.col("event_date").isin(dates)
-    readings = read_cleaned(spark, paths.silver_outages).where(wanted).unionByName(
-        read_cleaned(spark, paths.silver_provider).where(wanted)
+    in_months = F.col("event_month").isin(months)
+    readings = (
+        read_cleaned_by_month(spark, paths.silver_outages)
+        .where(in_months & wanted)
+        .unionByName(read_cleaned_by_month(spark, paths.silver_provider).where(in_months & wanted))
+        .select(*CLEAN_COLUMNS)
     )
-    overwrite_partitions(county_day_rollup(readings, threshold), paths.county_days, ["event_date"])
+    fresh = county_day_rollup(readings, threshold)
+    if table_exists(spark, paths.county_days):
+        kept = (
+            read_county_days(spark, paths)
+            .where(month_start(F.col("event_date")).isin(months) & ~wanted)
+        )
+        fresh = fresh.unionByName(kept)
+    staged = f"{paths.warehouse}/staging/county_days"
+    with_month(fresh).write.mode("overwrite").parquet(staged)
+    overwrite_partitions(spark.read.parquet(staged), paths.county_days, ["event_month"])
 
 
 def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> int:
     """Bring the county-day table up to date with newly cleaned rows."""
     use_utc(spark)
-    outage = spark.readStream.schema(CLEAN_SCHEMA).parquet(paths.silver_outages).select("event_date")
-    provider = spark.readStream.schema(CLEAN_SCHEMA).parquet(paths.silver_provider).select("event_date")
+    outage = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_outages).select("event_date")
+    provider = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_provider).select("event_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in batch.where(F.col("event_date").isNotNull()).distinct().collect()]
