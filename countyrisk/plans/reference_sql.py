@@ -451,3 +451,119 @@ ORACLES = {
     "confusion_matrix": CONFUSION_MATRIX_SQL,
     "high_risk_flags": HIGH_RISK_FLAGS_SQL,
 }
+
+# Training rows, the time split and what is derived from it.
+
+TRAINING_ROWS = f"""
+SELECT {KEYS}, {MEASURES}, {_filled(HISTORY)}, next_day_major_outage FROM ({_history(COMPLETE_CASE_DAYS)})
+WHERE next_day_major_outage IS NOT NULL
+"""
+
+TIME_SPLIT = f"""
+SELECT r.*, CASE WHEN r.event_date < c.cutoff THEN 'train' ELSE 'test' END AS split, c.cutoff AS split_date,
+  'time_based_holdout' AS validation_strategy
+FROM ({TRAINING_ROWS}) r,
+  (SELECT event_date AS cutoff FROM (
+     SELECT event_date, row_number() OVER (ORDER BY event_date) - 1 AS pos, count(*) OVER () AS n
+     FROM (SELECT DISTINCT event_date FROM ({TRAINING_ROWS})))
+   WHERE pos = CAST(floor(n * 0.8) AS BIGINT)) c
+"""
+
+TIME_HOLDOUT_SPLIT_SQL = (
+    f"SELECT {KEYS}, next_day_major_outage, split, split_date, validation_strategy FROM ({TIME_SPLIT})"
+)
+
+SPLIT_CLASS_COVERAGE_SQL = f"""
+SELECT s.split, coalesce(t.rows, 0) AS rows, coalesce(t.classes, 0) AS classes,
+  (SELECT min(coalesce(classes, 0)) < 2 FROM (
+     SELECT s2.split, t2.classes FROM (VALUES ('train'), ('test')) s2(split)
+     LEFT JOIN (SELECT split, count(DISTINCT next_day_major_outage) AS classes FROM ({TIME_SPLIT}) GROUP BY split) t2
+     USING (split))) AS fallback_needed
+FROM (VALUES ('train'), ('test')) s(split)
+LEFT JOIN (SELECT split, count(*) AS rows, count(DISTINCT next_day_major_outage) AS classes
+           FROM ({TIME_SPLIT}) GROUP BY split) t USING (split)
+"""
+
+CLASS_DISTRIBUTION_SQL = f"""
+SELECT g.split, g.next_day_major_outage, coalesce(c.rows, 0) AS rows
+FROM (SELECT * FROM (VALUES ('all'), ('train'), ('test')) a(split), (VALUES (0), (1)) b(next_day_major_outage)) g
+LEFT JOIN (
+  SELECT split, next_day_major_outage, count(*) AS rows FROM ({TIME_SPLIT}) GROUP BY ALL
+  UNION ALL
+  SELECT 'all', next_day_major_outage, count(*) FROM ({TIME_SPLIT}) GROUP BY ALL
+) c USING (split, next_day_major_outage)
+"""
+
+BALANCED_CLASS_WEIGHTS_SQL = f"""
+SELECT k.next_day_major_outage, coalesce(c.rows, 0) AS rows,
+  CASE WHEN coalesce(c.rows, 0) > 0 THEN (SELECT count(*) FROM ({TIME_SPLIT}) WHERE split = 'train') / (2.0 * c.rows) END AS weight
+FROM (VALUES (0), (1)) k(next_day_major_outage)
+LEFT JOIN (SELECT next_day_major_outage, count(*) AS rows FROM ({TIME_SPLIT}) WHERE split = 'train' GROUP BY ALL) c
+USING (next_day_major_outage)
+"""
+
+_ALL_FEATURES = [c.strip() for c in (MEASURES + ", " + HISTORY).split(",")]
+
+FEATURE_STANDARDIZATION_SQL = " UNION ALL ".join(
+    f"SELECT '{fs}' AS feature_set, '{c}' AS feature, {i + 1} AS position, "
+    f"avg({c}) AS mean, stddev_pop({c}) AS std, "
+    f"CASE WHEN stddev_pop({c}) = 0 OR stddev_pop({c}) IS NULL THEN 1.0 ELSE stddev_pop({c}) END AS scale "
+    f"FROM ({TIME_SPLIT}) WHERE split = 'train'"
+    for fs, cols in (("outage_only", _ALL_FEATURES[:4]), ("temporal_history", _ALL_FEATURES))
+    for i, c in enumerate(cols)
+)
+
+RISK_SCORES_DISABLED_SQL = (
+    f"SELECT {KEYS}, {MEASURES}, {_filled(HISTORY)}, major_outage, CAST(NULL AS DOUBLE) AS risk_probability, "
+    f"CAST(NULL AS INTEGER) AS high_risk_flag, 'model_scoring_disabled' AS model_uri FROM ({_history(COUNTY_DAYS)})"
+)
+
+THRESHOLD_METRICS_EXPORT_SQL = f"""
+SELECT feature_set, model_name, threshold, precision, recall, f1, flagged_count, true_positives, false_positives
+FROM ({THRESHOLD_SWEEP_SQL})
+"""
+
+RUN_RESULTS_SQL = f"""
+SELECT run_id, model_name, feature_set, 'time_based_holdout' AS validation_strategy,
+  (SELECT min(event_date) FROM holdout_predictions) AS split_date, 'next_day_major_outage' AS prediction_target,
+  CASE feature_set WHEN 'outage_only' THEN '{",".join(_ALL_FEATURES[:4])}'
+                   WHEN 'temporal_history' THEN '{",".join(_ALL_FEATURES)}' END AS feature_cols,
+  best_threshold AS selected_threshold, roc_auc, average_precision, f1, precision, recall,
+  best_threshold_f1, best_threshold_precision, best_threshold_recall
+FROM ({MODEL_LEADERBOARD_SQL})
+"""
+
+CLASSIFICATION_REPORT_SQL = f"""
+WITH c AS (
+  SELECT CAST(true_positives AS DOUBLE) tp, CAST(false_positives AS DOUBLE) fp,
+         CAST(false_negatives AS DOUBLE) fn, CAST(true_negatives AS DOUBLE) tn
+  FROM ({_DEFAULT_COUNTS}) d JOIN ({BEST_MODEL_SQL}) w ON d.run_id = w.best_model_run_id),
+m AS (
+  SELECT *, CASE WHEN tn + fn > 0 THEN tn / (tn + fn) ELSE 0 END p0, CASE WHEN tn + fp > 0 THEN tn / (tn + fp) ELSE 0 END r0,
+            CASE WHEN tp + fp > 0 THEN tp / (tp + fp) ELSE 0 END p1, CASE WHEN tp + fn > 0 THEN tp / (tp + fn) ELSE 0 END r1,
+            tp + fp + fn + tn AS total FROM c),
+f AS (
+  SELECT *, CASE WHEN p0 + r0 > 0 THEN 2 * p0 * r0 / (p0 + r0) ELSE 0 END f0,
+            CASE WHEN p1 + r1 > 0 THEN 2 * p1 * r1 / (p1 + r1) ELSE 0 END f1,
+            (tp + tn) / total AS acc FROM m)
+SELECT 'No Major Outage' AS row_label, p0 AS precision, r0 AS recall, f0 AS f1_score, tn + fp AS support FROM f
+UNION ALL SELECT 'Major Outage', p1, r1, f1, tp + fn FROM f
+UNION ALL SELECT 'accuracy', acc, acc, acc, acc FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, total FROM f
+UNION ALL SELECT 'weighted avg', (p0 * (tn + fp) + p1 * (tp + fn)) / total, (r0 * (tn + fp) + r1 * (tp + fn)) / total,
+  (f0 * (tn + fp) + f1 * (tp + fn)) / total, total FROM f
+"""
+
+ORACLES.update(
+    {
+        "time_holdout_split": TIME_HOLDOUT_SPLIT_SQL,
+        "split_class_coverage": SPLIT_CLASS_COVERAGE_SQL,
+        "class_distribution": CLASS_DISTRIBUTION_SQL,
+        "balanced_class_weights": BALANCED_CLASS_WEIGHTS_SQL,
+        "feature_standardization": FEATURE_STANDARDIZATION_SQL,
+        "risk_scores_disabled": RISK_SCORES_DISABLED_SQL,
+        "threshold_metrics_export": THRESHOLD_METRICS_EXPORT_SQL,
+        "run_results": RUN_RESULTS_SQL,
+        "classification_report": CLASSIFICATION_REPORT_SQL,
+    }
+)
