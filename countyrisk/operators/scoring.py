@@ -96,6 +96,8 @@ def score_with_model(
     """
     model = PipelineModel.load(model_uri)
     scored = model.transform(features)
+    if "probability" not in scored.columns:
+        raise ValueError(f"The risk model at {model_uri} gives no class probabilities.")
     probability = positive_class_probability(F.col("probability"), mask=incomplete_measures())
     out = scored.select(
         *COUNTY_DAY_KEYS,

@@ -177,3 +177,29 @@ def county_risk_ranking(rankings: DataFrame) -> DataFrame:
         "major_outage_rate",
         "observed_days",
     )
+
+
+def major_outage_spells(days: DataFrame) -> DataFrame:
+    """Runs of calendar-consecutive major-outage days per county.
+
+    Spellings of one county on one date are folded first (the date is major
+    when any spelling is). Consecutive major dates share ``date - row
+    number``, so each run is one group of that key; the window is per county
+    and bounded by the calendar span.
+    """
+    per_date = days.groupBy("fips_code", "event_date").agg(
+        F.max("major_outage").alias("major"),
+        F.max("max_customers_out").alias("peak"),
+        F.sum("total_customers_out").alias("total"),
+    )
+    major = per_date.where(F.col("major") == 1)
+    w = Window.partitionBy("fips_code").orderBy("event_date")
+    keyed = major.withColumn("__run", F.date_sub(F.col("event_date"), F.row_number().over(w)))
+    spells = keyed.groupBy("fips_code", "__run").agg(
+        F.min("event_date").alias("spell_start"),
+        F.max("event_date").alias("spell_end"),
+        F.count(F.lit(1)).cast("int").alias("days"),
+        F.max("peak").alias("peak_customers_out"),
+        F.sum("total").cast("bigint").alias("total_customers_out"),
+    )
+    return spells.select("fips_code", "spell_start", "spell_end", "days", "peak_customers_out", "total_customers_out")

@@ -567,3 +567,17 @@ ORACLES.update(
         "classification_report": CLASSIFICATION_REPORT_SQL,
     }
 )
+
+MAJOR_OUTAGE_SPELLS_SQL = f"""
+SELECT fips_code, min(event_date) AS spell_start, max(event_date) AS spell_end, CAST(count(*) AS INTEGER) AS days,
+  max(peak) AS peak_customers_out, CAST(sum(total) AS BIGINT) AS total_customers_out
+FROM (
+  SELECT *, event_date - CAST(row_number() OVER (PARTITION BY fips_code ORDER BY event_date) AS INTEGER) AS run
+  FROM (SELECT fips_code, event_date, max(major_outage) AS major, max(max_customers_out) AS peak,
+               sum(total_customers_out) AS total
+        FROM ({COUNTY_DAYS}) GROUP BY fips_code, event_date)
+  WHERE major = 1)
+GROUP BY fips_code, run
+"""
+
+ORACLES["major_outage_spells"] = MAJOR_OUTAGE_SPELLS_SQL

@@ -83,3 +83,8 @@ def top_counties_by_severity_job(spark: SparkSession, tables_dir: str, k: int =
     """Dashboard top counties by worst observed outage."""
     rankings = summaries.county_rankings(scores_for(county_days(spark, tables_dir)))
     return summaries.top_counties_by_severity(rankings, k)
+
+
+def major_outage_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Storm spells: runs of consecutive major-outage days per county."""
+    return summaries.major_outage_spells(county_days(spark, tables_dir))

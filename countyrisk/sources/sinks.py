@@ -23,11 +23,12 @@ def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = N
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Replace only the partitions present in ``df``; others stay untouched.
 
-    Rows are clustered by the partition columns first, so each partition is
-    written by one task as one file.
+    Rows are clustered by the partition columns with a rebalance hint:
+    adaptive execution merges small partitions into one file and splits an
+    oversized one (a storm month, say) over several tasks instead of one.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
@@ -63,7 +64,7 @@ def append_stream(
 def export_csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Headered CSV, one folder per value of the partition columns, replacing earlier files."""
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *partition_by)
         .write.mode("overwrite")
         .option("header", "true")
         .partitionBy(*partition_by)

@@ -106,3 +106,17 @@ def test_spelling_variants_order_by_state_then_county(spark):
     assert out[0]["previous_max_customers_out"] is None
     assert out[1]["previous_max_customers_out"] == 10
     assert out[1]["days_since_previous_observation"] == 0
+
+
+def test_major_outage_spells(spark):
+    from countyrisk.operators.summaries import major_outage_spells
+
+    rows = []
+    majors = {1, 2, 3, 7, 9, 10}
+    for day in range(1, 12):
+        v = 6000 + day if day in majors else 10
+        rows.append((dt.date(2024, 1, day), "01001", "AL", "Autauga", 1, float(v), v, v, None, None, int(v >= 5000)))
+    rows.append((dt.date(2024, 1, 8), "01001", "AL", "Autauga\t", 1, 7000.0, 7000, 7000, None, None, 1))
+    spells = major_outage_spells(spark.createDataFrame(rows, COUNTY_DAY_SCHEMA)).orderBy("spell_start").collect()
+    got = [(r["spell_start"].day, r["spell_end"].day, r["days"], r["peak_customers_out"]) for r in spells]
+    assert got == [(1, 3, 3, 6003), (7, 10, 4, 7000)]
