@@ -29,6 +29,9 @@ CSV_OPTIONS = {
     "mode": "PERMISSIVE",
 }
 
+# Column where the CSV reader keeps a line whose field count does not match.
+MALFORMED_LINE = "_malformed_line"
+
 
 def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """The typed value of a text field and whether the text misfits the type."""
@@ -52,7 +55,9 @@ def apply_declared_schema(
     ``raw`` holds every declared field as text (other columns pass through).
     Returns the declared fields with their declared types, followed by the
     rescue column: NULL when every field fit, else a JSON object of the
-    fields whose text did not fit, with that text unchanged.
+    fields whose text did not fit, with that text unchanged. When ``raw``
+    carries the CSV reader's malformed-line column (a line with too few or
+    too many fields), the whole line is kept in the object as ``_line``.
     """
     declared = {f.name for f in schema.fields}
     typed_cols = []
@@ -64,8 +69,11 @@ def apply_declared_schema(
         typed_cols.append(value.alias(field.name))
         misfit_texts.append(F.when(misfit, text).alias(field.name))
         any_misfit = any_misfit | misfit
+    if MALFORMED_LINE in raw.columns:
+        misfit_texts.append(F.col(MALFORMED_LINE).alias("_line"))
+        any_misfit = any_misfit | F.col(MALFORMED_LINE).isNotNull()
     rescued = F.when(any_misfit, F.to_json(F.struct(*misfit_texts))).alias(rescue_column)
-    passthrough = [F.col(f"`{c}`") for c in raw.columns if c not in declared]
+    passthrough = [F.col(f"`{c}`") for c in raw.columns if c not in declared and c != MALFORMED_LINE]
     return raw.select(*typed_cols, rescued, *passthrough)
 
 
@@ -92,8 +100,11 @@ def with_lineage(df: DataFrame, landing_root: str | None = None) -> DataFrame:
     )
 
 
-def text_schema(columns: list[str]) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in columns])
+def text_schema(columns: list[str], keep_malformed: bool = False) -> T.StructType:
+    fields = [T.StructField(c, T.StringType(), True) for c in columns]
+    if keep_malformed:
+        fields.append(T.StructField(MALFORMED_LINE, T.StringType(), True))
+    return T.StructType(fields)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -112,6 +123,7 @@ def csv_text_stream(
     columns: list[str],
     max_files_per_trigger: int | None = None,
     check_header: bool = True,
+    keep_malformed: bool = False,
 ) -> DataFrame:
     """Stream of newly landed CSV files under ``path``, every field as text.
 
@@ -119,11 +131,13 @@ def csv_text_stream(
     checkpoint. ``max_files_per_trigger`` bounds the size of one micro-batch.
     With ``check_header`` a file whose header names differ from ``columns``
     (for example reordered columns) fails the query instead of being read
-    into the wrong fields.
+    into the wrong fields. With ``keep_malformed`` a line with the wrong
+    number of fields is kept whole in an extra column.
     """
     reader = (
-        spark.readStream.schema(text_schema(columns))
+        spark.readStream.schema(text_schema(columns, keep_malformed))
         .options(**CSV_OPTIONS)
+        .option("columnNameOfCorruptRecord", MALFORMED_LINE)
         .option("recursiveFileLookup", "true")
         .option("enforceSchema", "false" if check_header else "true")
     )
@@ -132,11 +146,15 @@ def csv_text_stream(
     return reader.csv(path)
 
 
-def csv_text_batch(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+def csv_text_batch(
+    spark: SparkSession, path: str, columns: list[str], keep_malformed: bool = False, check_header: bool = True
+) -> DataFrame:
     """All CSV files under ``path`` at once, every field as text."""
     return (
-        spark.read.schema(text_schema(columns))
+        spark.read.schema(text_schema(columns, keep_malformed))
         .options(**CSV_OPTIONS)
+        .option("columnNameOfCorruptRecord", MALFORMED_LINE)
+        .option("enforceSchema", "false" if check_header else "true")
         .option("recursiveFileLookup", "true")
         .csv(path)
     )
@@ -150,6 +168,7 @@ def bronze_rows(raw_text: DataFrame, schema: T.StructType, landing_root: str | N
     """
     with_files = with_lineage(raw_text, landing_root)
     names = [f.name for f in schema.fields]
+    extra = [MALFORMED_LINE] if MALFORMED_LINE in raw_text.columns else []
     return apply_declared_schema(
-        with_files.select(*names, "source_file", "processing_time"), schema
+        with_files.select(*names, *extra, "source_file", "processing_time"), schema
     )

@@ -122,7 +122,7 @@ def ingest_raw_outages(spark: SparkSession, paths: PipelinePaths, max_files_per_
     """Append newly landed outage files to the raw table; returns lines read."""
     use_utc(spark)
     names = [f.name for f in RAW_OUTAGE_SCHEMA.fields]
-    raw = csv_text_stream(spark, paths.outage_source, names, max_files_per_trigger)
+    raw = csv_text_stream(spark, paths.outage_source, names, max_files_per_trigger, keep_malformed=True)
     bronze = bronze_rows(raw, RAW_OUTAGE_SCHEMA, paths.landing_root).select(*BRONZE_COLUMNS)
     return _run(append_stream(bronze, paths.bronze, paths.checkpoint("bronze_outages")))
 
