@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from countyrisk.session import use_utc
+
 OUTAGE_READINGS = "outage_readings"
 PROVIDER_READINGS = "provider_readings"
 COVERAGE_HISTORY = "coverage_history"
@@ -20,7 +22,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Snapshot of one stored table."""
+    """Snapshot of one stored table; the session reads and shows times in UTC."""
+    use_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
 
 

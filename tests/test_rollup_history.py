@@ -120,3 +120,18 @@ def test_major_outage_spells(spark):
     spells = major_outage_spells(spark.createDataFrame(rows, COUNTY_DAY_SCHEMA)).orderBy("spell_start").collect()
     got = [(r["spell_start"].day, r["spell_end"].day, r["days"], r["peak_customers_out"]) for r in spells]
     assert got == [(1, 3, 3, 6003), (7, 10, 4, 7000)]
+
+
+def test_results_ignore_partitioning(spark, tables_sf001):
+    from countyrisk.plans.daily import cleaned_readings
+
+    readings = cleaned_readings(spark, tables_sf001).cache()
+
+    def rows(df):
+        return sorted(
+            (tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()), key=repr
+        )
+
+    base = rows(history.scoring_features(county_day_rollup(readings)))
+    for n in (1, 5, 17):
+        assert rows(history.scoring_features(county_day_rollup(readings.repartition(n)))) == base
