@@ -203,3 +203,32 @@ def major_outage_spells(days: DataFrame) -> DataFrame:
         F.sum("total").cast("bigint").alias("total_customers_out"),
     )
     return spells.select("fips_code", "spell_start", "spell_end", "days", "peak_customers_out", "total_customers_out")
+
+
+def provider_county_share(utility_readings: DataFrame) -> DataFrame:
+    """Per county-day and utility of the per-utility feed: readings, customers
+    out summed over the day's snapshots, and that sum's share of the
+    county-day's total.
+
+    Readings are summed per utility first (partial aggregation), so the
+    share window only sees one row per utility of a county-day.
+    """
+    keyed = utility_readings.where(
+        F.col("fips_code").isNotNull() & F.col("state").isNotNull() & F.col("county").isNotNull()
+    )
+    per_utility = keyed.groupBy("event_date", "fips_code", "state", "county", "utility").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.sum("customers_out").alias("customers_out"),
+    )
+    day = Window.partitionBy("event_date", "fips_code", "state", "county")
+    total = F.sum("customers_out").over(day)
+    return per_utility.select(
+        "event_date",
+        "fips_code",
+        "state",
+        "county",
+        "utility",
+        "readings",
+        "customers_out",
+        F.try_divide(F.col("customers_out").cast("double"), total.cast("double")).alias("share_of_county_day"),
+    )

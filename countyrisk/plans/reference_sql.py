@@ -581,3 +581,16 @@ GROUP BY fips_code, run
 """
 
 ORACLES["major_outage_spells"] = MAJOR_OUTAGE_SPELLS_SQL
+
+PROVIDER_COUNTY_SHARE_SQL = f"""
+SELECT event_date, fips_code, state, county, utility, readings, customers_out,
+  CAST(customers_out AS DOUBLE) / nullif(CAST(sum(customers_out) OVER (PARTITION BY event_date, fips_code, state, county) AS DOUBLE), 0)
+    AS share_of_county_day
+FROM (SELECT event_date, fips_code, state, county, utility, count(*) AS readings,
+             CAST(sum(customers_out) AS BIGINT) AS customers_out
+      FROM ({ANNOTATED_LINES})
+      WHERE feed = 'provider_readings' AND reason IS NULL AND fips_code IS NOT NULL
+      GROUP BY event_date, fips_code, state, county, utility)
+"""
+
+ORACLES["provider_county_share"] = PROVIDER_COUNTY_SHARE_SQL

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from countyrisk.operators import summaries
+from countyrisk.operators.cleaning import clean_provider_lines
 from countyrisk.operators.history import scoring_features
 from countyrisk.operators.scoring import risk_scores
 from countyrisk.plans.daily import county_days
@@ -88,3 +89,8 @@ def top_counties_by_severity_job(spark: SparkSession, tables_dir: str, k: int =
 def major_outage_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Storm spells: runs of consecutive major-outage days per county."""
     return summaries.major_outage_spells(county_days(spark, tables_dir))
+
+
+def provider_county_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each utility's share of a county-day's customers out in the per-utility feed."""
+    return summaries.provider_county_share(clean_provider_lines(tables.provider_readings(spark, tables_dir)))
