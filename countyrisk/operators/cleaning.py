@@ -63,7 +63,8 @@ def standardize(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """All cleaned fields and the reject reason, for every input row.
 
     ``keep`` names input columns to carry along unchanged (for example the
-    raw text of a line, for quarantine tables).
+    raw text of a line, for quarantine tables); they must not share a name
+    with a cleaned field.
     """
     raw = resolve_aliases(df)
     state = normalize_state(raw["state"])
@@ -90,15 +91,12 @@ def standardize(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
         source_file.cast("string").alias("source_file"),
         processing_time.cast("string").alias("processing_time"),
     ]
-    kept = [F.col(f"`{c}`").alias(f"__keep_{c}") for c in (keep or [])]
+    kept = [F.col(f"`{c}`") for c in (keep or [])]
     out = df.select(*cleaned, *kept)
-    out = out.withColumn(
+    return out.withColumn(
         "reject_reason",
         reject_reason(F.col("state"), F.col("county"), F.col("event_date"), F.col("customers_out")),
     )
-    for c in keep or []:
-        out = out.withColumnRenamed(f"__keep_{c}", c)
-    return out
 
 
 def clean_readings(df: DataFrame) -> DataFrame:
