@@ -46,44 +46,54 @@ def _holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact ROC-AUC of each candidate's held-out probabilities."""
     return metrics.roc_auc(_holdout(spark, tables_dir))
 
 
 def average_precision_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average precision of each candidate as a step sum over distinct scores."""
     return metrics.average_precision(_holdout(spark, tables_dir))
 
 
 def binned_roc_auc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ROC-AUC of each candidate from at most 1,000 ordered score bins."""
     return metrics.binned_roc_auc(_holdout(spark, tables_dir))
 
 
 def default_threshold_metrics_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive-class precision, recall and F1 at each candidate's default prediction."""
     return metrics.default_threshold_metrics(_holdout(spark, tables_dir))
 
 
 def threshold_sweep_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall, F1 and flag counts of each candidate at the eleven review thresholds."""
     return metrics.threshold_sweep(_holdout(spark, tables_dir))
 
 
 def best_threshold_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each candidate's review threshold: best F1, then precision, then recall."""
     return metrics.best_threshold(metrics.threshold_sweep(_holdout(spark, tables_dir)))
 
 
 def model_leaderboard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One comparison row per candidate, best review-threshold F1 first."""
     return metrics.model_leaderboard(_holdout(spark, tables_dir))
 
 
 def best_model_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The winning candidate and its selected review threshold."""
     return metrics.best_model(metrics.model_leaderboard(_holdout(spark, tables_dir)))
 
 
 def classification_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-class and averaged metrics of the winner at its default prediction."""
     preds = _holdout(spark, tables_dir)
     winner = metrics.best_model(metrics.model_leaderboard(preds))
     return metrics.classification_report(metrics.winner_predictions(preds, winner))
 
 
 def confusion_matrix_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actual by predicted class counts of the winner at its default prediction."""
     preds = _holdout(spark, tables_dir)
     winner = metrics.best_model(metrics.model_leaderboard(preds))
     return metrics.confusion_matrix(metrics.winner_predictions(preds, winner))
@@ -182,4 +192,5 @@ def high_risk_flags(predictions: DataFrame, threshold_text: str | float | None =
 
 
 def high_risk_flags_job(spark: SparkSession, tables_dir: str, threshold_text: str = "0.70") -> DataFrame:
+    """Flags of stored predictions at or above the high-risk threshold (text, default 0.70)."""
     return high_risk_flags(_holdout(spark, tables_dir), threshold_text)
