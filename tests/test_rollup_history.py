@@ -135,3 +135,17 @@ def test_results_ignore_partitioning(spark, tables_sf001):
     base = rows(history.scoring_features(county_day_rollup(readings)))
     for n in (1, 5, 17):
         assert rows(history.scoring_features(county_day_rollup(readings.repartition(n)))) == base
+
+
+def test_approximate_state_counties_within_tolerance(spark, tables_sf001):
+    from countyrisk.operators.summaries import state_summary_approx
+    from countyrisk.plans.daily import county_days as days_of
+
+    days = days_of(spark, tables_sf001).cache()
+    exact = {r["state"]: r for r in state_summary(days).collect()}
+    approx = {r["state"]: r for r in state_summary_approx(days).collect()}
+    assert exact.keys() == approx.keys()
+    for state, row in exact.items():
+        n, est = row["counties_observed"], approx[state]["counties_observed"]
+        assert abs(est - n) <= max(1, 0.1 * n)
+        assert row["county_day_records"] == approx[state]["county_day_records"]
