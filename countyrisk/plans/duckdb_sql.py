@@ -414,7 +414,7 @@ SELECT run_id, fips_code, event_date, risk_probability,
 FROM holdout_predictions
 """
 
-ORACLES = {
+STATEMENTS = {
     "county_day_rollup": COUNTY_DAY_ROLLUP_SQL,
     "state_summary": STATE_SUMMARY_SQL,
     "calendar_features": CALENDAR_FEATURES_SQL,
@@ -554,7 +554,7 @@ UNION ALL SELECT 'weighted avg', (p0 * (tn + fp) + p1 * (tp + fn)) / total, (r0
   (f0 * (tn + fp) + f1 * (tp + fn)) / total, total FROM f
 """
 
-ORACLES.update(
+STATEMENTS.update(
     {
         "time_holdout_split": TIME_HOLDOUT_SPLIT_SQL,
         "split_class_coverage": SPLIT_CLASS_COVERAGE_SQL,
@@ -580,7 +580,7 @@ FROM (
 GROUP BY fips_code, run
 """
 
-ORACLES["major_outage_spells"] = MAJOR_OUTAGE_SPELLS_SQL
+STATEMENTS["major_outage_spells"] = MAJOR_OUTAGE_SPELLS_SQL
 
 PROVIDER_COUNTY_SHARE_SQL = f"""
 SELECT event_date, fips_code, state, county, utility, readings, customers_out,
@@ -593,4 +593,4 @@ FROM (SELECT event_date, fips_code, state, county, utility, count(*) AS readings
       GROUP BY event_date, fips_code, state, county, utility)
 """
 
-ORACLES["provider_county_share"] = PROVIDER_COUNTY_SHARE_SQL
+STATEMENTS["provider_county_share"] = PROVIDER_COUNTY_SHARE_SQL

@@ -1,6 +1,6 @@
 """Names, declared schemas and fixed parameters shared by every job.
 
-Column names double as the public table contract: the raw feeds, the cleaned
+Column names double as the public table layout: the raw feeds, the cleaned
 readings table, the county-day table and the risk score table all use the
 names defined here.
 """
