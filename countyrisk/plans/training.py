@@ -36,6 +36,11 @@ from countyrisk.session import new_run_dir, workspace_dir
 from countyrisk.sources.sinks import overwrite_table
 
 SPLIT_COLUMNS = [*COUNTY_DAY_KEYS, TARGET, "split", "split_date", "validation_strategy"]
+LOGISTIC_ROWS_PER_TASK = 250_000
+
+
+def _class_counts(train: DataFrame) -> list[int]:
+    return [r[0] for r in train.groupBy(TARGET).count().select("count").collect()]
 
 
 def time_split_rows(rows: DataFrame) -> DataFrame:
@@ -154,11 +159,16 @@ def fit_candidates(
     plan = [(fs, mn) for fs in (feature_sets or list(FEATURE_SETS)) for mn in (model_names or MODEL_NAMES)]
     try:
         weights = models.balanced_weights(train)
+        rows = sum(_class_counts(train))
+        # Each logistic iteration is one aggregation job: a task per LOGISTIC_ROWS_PER_TASK rows,
+        # up to every slot, keeps small inputs from paying for idle tasks.
+        lr_parts = max(1, min(train.rdd.getNumPartitions(), -(-rows // LOGISTIC_ROWS_PER_TASK)))
+        inputs = {"logistic_regression": train.coalesce(lr_parts), "random_forest": train}
 
         def fit_one(candidate: tuple[str, str]) -> FittedCandidate:
             fs, mn = candidate
             run_id = models.run_id_for(fs, mn, prepared.strategy, prepared.split_date, models_dir)
-            model = _fit(mn, train, FEATURE_SETS[fs], weights)
+            model = _fit(mn, inputs.get(mn, train), FEATURE_SETS[fs], weights)
             path = f"{models_dir}/{run_id}"
             model.write().overwrite().save(path)
             return FittedCandidate(fs, mn, run_id, model, path)
