@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from countyrisk.operators import history
 from countyrisk.operators.rollup import county_day_rollup
@@ -149,3 +152,27 @@ def test_approximate_state_counties_within_tolerance(spark, tables_sf001):
         n, est = row["counties_observed"], approx[state]["counties_observed"]
         assert abs(est - n) <= max(1, 0.1 * n)
         assert row["county_day_records"] == approx[state]["county_day_records"]
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(st.tuples(st.integers(0, 40), st.integers(0, 2), st.one_of(st.none(), st.integers(0, 9000))), min_size=2, max_size=30),
+    st.integers(1, 40),
+)
+def test_history_never_looks_ahead(spark, readings, cut_day):
+    """Dropping every day after a cut leaves the features of earlier days unchanged."""
+    base = dt.date(2024, 1, 1)
+    rows = {}
+    for day, county, value in readings:
+        key = (base + dt.timedelta(days=day), f"0100{county}")
+        rows[key] = value
+    data = [
+        (d, f, "AL", "X", 1, None if v is None else float(v), v, v, None, None, None if v is None else int(v >= 5000))
+        for (d, f), v in rows.items()
+    ]
+    days = spark.createDataFrame(data, COUNTY_DAY_SCHEMA)
+    cut = base + dt.timedelta(days=cut_day)
+    full = {(r["event_date"], r["fips_code"]): tuple(r) for r in history.scoring_features(days).collect()}
+    early = history.scoring_features(days.where(F.col("event_date") < F.lit(cut))).collect()
+    for r in early:
+        assert tuple(r) == full[(r["event_date"], r["fips_code"])]

@@ -84,3 +84,16 @@ def test_scored_and_disabled_tables_agree(spark, small_tables, scratch):
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(
         map(tuple, scored.select(*keys, "risk_probability").collect()), key=repr
     )
+
+
+def test_model_without_probabilities_fails(spark, small_tables, scratch):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    days = county_days(spark, small_tables)
+    features = history.scoring_features(days)
+    assembler_only = Pipeline(stages=[VectorAssembler(inputCols=["max_customers_out"], outputCol="v", handleInvalid="keep")])
+    path = f"{scratch}/no_proba"
+    assembler_only.fit(features).write().overwrite().save(path)
+    with pytest.raises(ValueError, match="no class probabilities"):
+        risk_scores(features, path, "true")
