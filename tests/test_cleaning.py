@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countyrisk.functions.parsing import lenient_count, reading_time, strict_long
@@ -126,3 +129,47 @@ def test_reject_reasons_in_order(spark):
     df = spark.createDataFrame(rows, "state string, county string, run_start_time string, customers_out string")
     got = [r["reject_reason"] for r in standardize(df).collect()]
     assert got == ["missing_state", "missing_county", "bad_time", "negative_count", None, None]
+
+
+def _county_rule(text):
+    if text is None:
+        return None
+    words = text.strip(" ").split(" ")
+    titled = " ".join(w[:1].upper() + w[1:].lower() for w in words)
+    return re.sub(r"[ \t\n\r\f\v]+County$", "", titled)
+
+
+def _strict_rule(text):
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None
+    v = int(text)
+    return v if -(2**63) <= v < 2**63 else None
+
+
+def _lenient_rule(text):
+    if text is None:
+        return None
+    return _strict_rule(text.replace(",", "").strip(" \t\n\r\f\v"))
+
+
+@settings(max_examples=30, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    st.lists(
+        st.lists(st.sampled_from(list("aBcD eF\t") + ["County", "county", "COUNTY", " "]), max_size=8).map("".join),
+        min_size=1,
+        max_size=20,
+    ),
+    st.lists(
+        st.text(alphabet=st.sampled_from(list("0123456789,+- .e")), max_size=22),
+        min_size=1,
+        max_size=20,
+    ),
+)
+def test_rules_match_plain_statements(spark, names, counts):
+    df = spark.createDataFrame([(n,) for n in names], "t string")
+    got = [r[0] for r in df.select(normalize_county(F.col("t"))).collect()]
+    assert got == [_county_rule(n) for n in names]
+    cf = spark.createDataFrame([(c,) for c in counts], "t string")
+    rows = cf.select(strict_long(F.col("t")), lenient_count(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [_strict_rule(c) for c in counts]
+    assert [r[1] for r in rows] == [_lenient_rule(c) for c in counts]
