@@ -10,9 +10,12 @@ computed per candidate with grouped aggregations:
   buckets, bucket totals become offsets on a table bounded by the bucket
   count, and running sums are finished inside each bucket. No task ever
   holds a candidate's whole score list.
-* The threshold sweep maps each row to the number of review thresholds it
+* The threshold sweep maps each score to the number of review thresholds it
   reaches, so one aggregation with a dozen groups per candidate serves all
   thresholds; rows are never multiplied by the threshold count.
+* The leaderboard derives every metric from one table of label counts per
+  candidate and distinct score, written once to the checkpoint folder, so
+  the predictions are scanned once.
 """
 
 from __future__ import annotations
@@ -35,6 +38,7 @@ from countyrisk.schema import (
     REVIEW_THRESHOLDS,
     TARGET,
 )
+from countyrisk.session import workspace_dir
 
 CANDIDATE = ["run_id", "feature_set", "model_name"]
 SCORE = "risk_probability"
@@ -62,10 +66,24 @@ def _label_counts(label: str = TARGET) -> list:
     ]
 
 
-def score_ladder(predictions: DataFrame, label: str = TARGET) -> DataFrame:
-    """Per candidate and distinct score: label counts at the score and below it,
-    plus the candidate's totals."""
-    distinct = predictions.groupBy(*CANDIDATE, SCORE).agg(*_label_counts(label))
+def score_counts(predictions: DataFrame, label: str = TARGET, persist: bool = True) -> DataFrame:
+    """Label counts per candidate and distinct score: the only pass over the
+    predictions that every metric needs.
+
+    With ``persist`` the table is written to the checkpoint folder, so the
+    metrics derived from it (each needs a few passes) never rescan or
+    recompute the predictions.
+    """
+    counts = predictions.groupBy(*CANDIDATE, SCORE).agg(*_label_counts(label))
+    if persist:
+        workspace_dir(predictions.sparkSession)
+        counts = counts.checkpoint(eager=True)
+    return counts
+
+
+def ladder_from_counts(distinct: DataFrame) -> DataFrame:
+    """Per candidate and distinct score: label counts at the score and below
+    it, plus the candidate's totals."""
     splits = quantile_splits(distinct, SCORE)
     bucketed = bucketize(distinct, SCORE, splits, "bucket")
     totals = bucketed.groupBy(*CANDIDATE, "bucket").agg(
@@ -100,6 +118,12 @@ def score_ladder(predictions: DataFrame, label: str = TARGET) -> DataFrame:
     )
 
 
+def score_ladder(predictions: DataFrame, label: str = TARGET) -> DataFrame:
+    """Per candidate and distinct score: label counts at the score and below it,
+    plus the candidate's totals."""
+    return ladder_from_counts(score_counts(predictions, label))
+
+
 def roc_auc_from_ladder(ladder: DataFrame) -> DataFrame:
     """Share of (positive, negative) pairs ordered correctly, ties counting half."""
     pairs = F.col("pos").cast("double") * (F.col("neg_below") + 0.5 * F.col("neg"))
@@ -136,7 +160,11 @@ def average_precision(predictions: DataFrame, label: str = TARGET) -> DataFrame:
 
 def ranking_metrics(predictions: DataFrame, label: str = TARGET) -> DataFrame:
     """ROC-AUC and average precision from one shared ladder."""
-    ladder = score_ladder(predictions, label)
+    return ranking_from_counts(score_counts(predictions, label))
+
+
+def ranking_from_counts(counts: DataFrame) -> DataFrame:
+    ladder = ladder_from_counts(counts)
     return roc_auc_from_ladder(ladder).join(average_precision_from_ladder(ladder), CANDIDATE)
 
 
@@ -177,8 +205,14 @@ def threshold_sweep(
 
     A row is flagged at threshold ``t`` when its score is at least ``t``.
     """
-    levels = predictions.groupBy(*CANDIDATE, threshold_level(F.col(SCORE), thresholds).alias("level")).agg(
-        *_label_counts(label)
+    counts = predictions.groupBy(*CANDIDATE, SCORE).agg(*_label_counts(label))
+    return sweep_from_counts(counts, thresholds)
+
+
+def sweep_from_counts(counts: DataFrame, thresholds: list[float] = REVIEW_THRESHOLDS) -> DataFrame:
+    """The threshold sweep from label counts per candidate and score."""
+    levels = counts.groupBy(*CANDIDATE, threshold_level(F.col(SCORE), thresholds).alias("level")).agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg")
     )
     grid = F.array(
         *[F.struct(F.lit(i + 1).alias("j"), F.lit(float(t)).alias("threshold")) for i, t in enumerate(thresholds)]
@@ -217,9 +251,18 @@ def confusion_counts(predictions: DataFrame, label: str = TARGET, cutoff: float
     )
 
 
-def default_threshold_metrics(predictions: DataFrame, label: str = TARGET) -> DataFrame:
-    """Positive-class precision, recall and F1 at the default prediction."""
-    counts = confusion_counts(predictions, label)
+def confusion_from_counts(counts: DataFrame, cutoff: float = DEFAULT_PREDICTION_CUTOFF) -> DataFrame:
+    """The default-prediction confusion counts from label counts per score."""
+    predicted = F.col(SCORE) > F.lit(cutoff)
+    return counts.groupBy(*CANDIDATE).agg(
+        F.sum(F.when(predicted, F.col("pos")).otherwise(0)).cast("bigint").alias("true_positives"),
+        F.sum(F.when(predicted, F.col("neg")).otherwise(0)).cast("bigint").alias("false_positives"),
+        F.sum(F.when(~predicted, F.col("pos")).otherwise(0)).cast("bigint").alias("false_negatives"),
+        F.sum(F.when(~predicted, F.col("neg")).otherwise(0)).cast("bigint").alias("true_negatives"),
+    )
+
+
+def _default_metrics(counts: DataFrame) -> DataFrame:
     precision = ratio_or_zero(F.col("true_positives"), F.col("true_positives") + F.col("false_positives"))
     recall = ratio_or_zero(F.col("true_positives"), F.col("true_positives") + F.col("false_negatives"))
     return counts.select(
@@ -234,6 +277,11 @@ def default_threshold_metrics(predictions: DataFrame, label: str = TARGET) -> Da
     )
 
 
+def default_threshold_metrics(predictions: DataFrame, label: str = TARGET) -> DataFrame:
+    """Positive-class precision, recall and F1 at the default prediction."""
+    return _default_metrics(confusion_counts(predictions, label))
+
+
 def best_threshold(sweep: DataFrame) -> DataFrame:
     """Each candidate's sweep row with the best F1, then precision, then recall,
     then the lower threshold (values compared at 12 decimals)."""
@@ -248,10 +296,15 @@ def best_threshold(sweep: DataFrame) -> DataFrame:
 
 def model_leaderboard(predictions: DataFrame, label: str = TARGET) -> DataFrame:
     """One row per candidate: ranking metrics, default-threshold metrics and
-    its best review threshold, best first (ties in fitting order)."""
-    ranking = ranking_metrics(predictions, label)
-    default = default_threshold_metrics(predictions, label).select(*CANDIDATE, "f1", "precision", "recall")
-    best = best_threshold(threshold_sweep(predictions, label=label)).select(
+    its best review threshold, best first (ties in fitting order).
+
+    All parts derive from one table of label counts per candidate and
+    distinct score, so the predictions are scanned once.
+    """
+    counts = score_counts(predictions, label)
+    ranking = ranking_from_counts(counts)
+    default = _default_metrics(confusion_from_counts(counts)).select(*CANDIDATE, "f1", "precision", "recall")
+    best = best_threshold(sweep_from_counts(counts)).select(
         *CANDIDATE,
         F.col("threshold").alias("best_threshold"),
         F.col("f1").alias("best_threshold_f1"),
