@@ -35,7 +35,10 @@ def workspace_dir(spark: SparkSession) -> str:
     """
     configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+        setting = spark.conf.get("spark.checkpoint.dir", None)
+        if setting:
+            spark.sparkContext.setCheckpointDir(setting)
+            configured = spark.sparkContext.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
     if not _is_local(spark):
