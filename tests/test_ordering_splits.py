@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from countyrisk.operators import splits
@@ -75,3 +77,16 @@ def test_time_split_and_coverage(labelled):
     weights = {r[TARGET]: r for r in splits.class_weights(split.where("split = 'train'")).collect()}
     n = weights[0]["rows"] + weights[1]["rows"]
     assert weights[0]["rows"] * weights[0]["weight"] + weights[1]["rows"] * weights[1]["weight"] == pytest.approx(n)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.integers(2, 300), st.integers(2, 300), st.integers(1, 9))
+def test_stratified_quotas_for_any_class_sizes(spark, n0, n1, parts):
+    rows = [(f"2024-01-{(i % 28) + 1:02d}", f"{i:05d}", "S", "C", 0) for i in range(n0)]
+    rows += [(f"2024-02-{(i % 28) + 1:02d}", f"{i:05d}", "S", "C", 1) for i in range(n1)]
+    df = spark.createDataFrame(rows, "event_date string, fips_code string, state string, county string, next_day_major_outage int")
+    out = splits.stratified_holdout_split(df.repartition(parts))
+    counts = {(r[0], r[1]): r[2] for r in out.groupBy(TARGET, "split").count().collect()}
+    assert counts.get((0, "test"), 0) == max(1, round(0.2 * n0))
+    assert counts.get((1, "test"), 0) == max(1, round(0.2 * n1))
+    assert out.count() == n0 + n1

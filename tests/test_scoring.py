@@ -80,6 +80,8 @@ def test_scored_and_disabled_tables_agree(spark, small_tables, scratch):
             assert 0.0 <= r["risk_probability"] <= 1.0
             assert r["high_risk_flag"] == int(r["risk_probability"] >= 0.5)
     assert {r["model_uri"] for r in disabled.select("model_uri").distinct().collect()} == {"model_scoring_disabled"}
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert not any(node in plan for node in ("BatchEvalPython", "ArrowEvalPython"))
     again = risk_scores(features, path, "true", "0.5").select(*keys, "risk_probability")
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(
         map(tuple, scored.select(*keys, "risk_probability").collect()), key=repr
