@@ -77,7 +77,10 @@ def global_rank(
     """SQL ``rank()`` over all rows, ordered by ``primary`` ascending (NULLs
     last) and then by ``ties``, computed bucket by bucket.
 
-    Rows that compare equal share a rank and the next rank skips.
+    Rows that compare equal share a rank and the next rank skips. Rows with
+    the same ``primary`` value always share a bucket, so a value held by a
+    large share of the rows is ranked by one task; it is meant for tables
+    with one row per entity (such as counties), not for raw readings.
     """
     splits = quantile_splits(df.where(F.col(primary).isNotNull()), primary, buckets)
     bucketed = bucketize(df, primary, splits, "__bucket")
