@@ -70,27 +70,46 @@ def exclusive_running_sums(
 def global_rank(
     df: DataFrame,
     primary: str,
-    ties: list[Column],
+    tie_cols: list[str],
+    ties_descending: bool = True,
     rank_col: str = "rank",
     buckets: int = DEFAULT_BUCKETS,
+    pairs_broadcast_rows: int = 1_000_000,
 ) -> DataFrame:
     """SQL ``rank()`` over all rows, ordered by ``primary`` ascending (NULLs
-    last) and then by ``ties``, computed bucket by bucket.
-
-    Rows that compare equal share a rank and the next rank skips. Rows with
-    the same ``primary`` value always share a bucket, so a value held by a
-    large share of the rows is ranked by one task; it is meant for tables
-    with one row per entity (such as counties), not for raw readings.
+    last) and then by ``tie_cols`` (descending by default, NULLs last).
+
+    Rows that compare equal share a rank and the next rank skips. Equal rows
+    are first folded into one row per distinct key with its row count
+    (partial aggregation), so a key held by a large share of the rows costs
+    one row. Distinct keys are ranked bucket by bucket: a key's rank is 1
+    plus the rows of all earlier keys. Ranks are joined back on the key,
+    broadcast when the distinct keys are few enough, else a shuffle join
+    whose skewed keys adaptive execution splits.
     """
-    splits = quantile_splits(df.where(F.col(primary).isNotNull()), primary, buckets)
-    bucketed = bucketize(df, primary, splits, "__bucket")
-    sizes = bucketed.groupBy("__bucket").agg(F.count(F.lit(1)).alias("__rows"))
+    keys = [primary, *tie_cols]
+    pairs = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    splits = quantile_splits(pairs.where(F.col(primary).isNotNull()), primary, buckets)
+    bucketed = bucketize(pairs, primary, splits, "__bucket")
+    sizes = bucketed.groupBy("__bucket").agg(F.sum("__n").alias("__rows"))
     offsets = exclusive_running_sums(
         sizes.withColumn("__all", F.lit(0)), ["__all"], "__bucket", ["__rows"]
     ).select("__bucket", F.col("before___rows").alias("__offset"))
     offsets = broadcast_if_small(offsets, len(splits) + 1)
-    w = Window.partitionBy("__bucket").orderBy(F.col(primary).asc_nulls_last(), *ties)
-    ranked = bucketed.join(offsets, "__bucket").withColumn(
-        rank_col, (F.col("__offset") + F.rank().over(w)).cast("int")
+    tie_order = [F.col(c).desc_nulls_last() if ties_descending else F.col(c).asc_nulls_last() for c in tie_cols]
+    earlier = (
+        Window.partitionBy("__bucket")
+        .orderBy(F.col(primary).asc_nulls_last(), *tie_order)
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    ranked = bucketed.join(offsets, "__bucket").select(
+        *[F.col(k).alias(f"__k_{i}") for i, k in enumerate(keys)],
+        (F.col("__offset") + F.coalesce(F.sum("__n").over(earlier), F.lit(0)) + 1).cast("int").alias(rank_col),
     )
-    return ranked.drop("__bucket", "__offset")
+    ranked = broadcast_if_small(ranked, pairs_broadcast_rows)
+    cond = None
+    for i, k in enumerate(keys):
+        term = df[k].eqNullSafe(ranked[f"__k_{i}"])
+        cond = term if cond is None else cond & term
+    joined = df.join(ranked, cond, "inner")
+    return joined.drop(*[f"__k_{i}" for i in range(len(keys))])

@@ -163,10 +163,11 @@ def county_risk_ranking(rankings: DataFrame) -> DataFrame:
     """Every county ranked by mean risk (9 decimals), then by worst outage.
 
     NULLs sort after all values; equal rows share a rank and the next rank
-    skips. Ranked with quantile buckets, so no single task sees all counties.
+    skips. Ranked over distinct (risk, worst) keys in quantile buckets, so no
+    single task sees all counties.
     """
     keyed = rankings.withColumn("__neg_risk", -F.round("avg_risk_probability", 9))
-    ranked = global_rank(keyed, "__neg_risk", [F.col("worst_observed_outage").desc_nulls_last()])
+    ranked = global_rank(keyed, "__neg_risk", ["worst_observed_outage"])
     return ranked.select(
         "rank",
         "state",

@@ -22,7 +22,7 @@ def test_global_rank_matches_sql_rank(spark):
         w = None if rng.random() < 0.05 else int(rng.integers(0, 5))
         rows.append((i, r, w))
     df = spark.createDataFrame(rows, "id long, risk double, worst long")
-    got = global_rank(df.withColumn("k", -F.col("risk")), "k", [F.col("worst").desc_nulls_last()], buckets=16)
+    got = global_rank(df.withColumn("k", -F.col("risk")), "k", ["worst"], buckets=16)
     got = dict(got.select("id", "rank").collect())
     pdf = pd.DataFrame(rows, columns=["id", "risk", "worst"])
     key_r = pdf["risk"].fillna(-np.inf)
@@ -90,3 +90,15 @@ def test_stratified_quotas_for_any_class_sizes(spark, n0, n1, parts):
     assert counts.get((0, "test"), 0) == max(1, round(0.2 * n0))
     assert counts.get((1, "test"), 0) == max(1, round(0.2 * n1))
     assert out.count() == n0 + n1
+
+
+def test_global_rank_with_a_dominant_key(spark):
+    rows = [(i, 0.5, 3) for i in range(1000)] + [(1000 + i, float(i % 50) / 50, i % 4) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, risk double, worst long")
+    got = dict(global_rank(df.withColumn("k", -F.col("risk")), "k", ["worst"], buckets=8).select("id", "rank").collect())
+    pdf = pd.DataFrame(rows, columns=["id", "risk", "worst"])
+    for i in (0, 999, 1000, 1500, 2999):
+        r, w = pdf["risk"][i], pdf["worst"][i]
+        ahead = ((pdf["risk"] > r) | ((pdf["risk"] == r) & (pdf["worst"] > w))).sum()
+        assert got[i] == 1 + ahead
+    assert len({got[i] for i in range(1000)}) == 1
