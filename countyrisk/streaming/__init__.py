@@ -1,0 +1,2 @@
+"""The incremental outage pipeline on Structured Streaming and its
+one-call refresh."""
