@@ -14,8 +14,9 @@ from countyrisk.operators.cleaning import cleaned_both_feeds
 from countyrisk.operators.rollup import county_day_rollup
 from countyrisk.operators.scoring import score_disabled
 from countyrisk.schema import COUNTY_DAY_KEYS, MAJOR_OUTAGE_THRESHOLD
-from countyrisk.session import use_utc
+from countyrisk.session import use_utc, workspace_dir
 from countyrisk.sources import tables
+from countyrisk.sources.sinks import overwrite_table
 
 
 def cleaned_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -95,3 +96,13 @@ def training_set_outage_only_job(spark: SparkSession, tables_dir: str) -> DataFr
 def disabled_scores(days: DataFrame) -> DataFrame:
     """Risk score rows without a model (used by reports on county-days only)."""
     return score_disabled(history.scoring_features(days))
+
+
+def store_county_days(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the batch county-days once and return the stored table.
+
+    Feature, report and training operators can then start from the stored
+    rows instead of re-reading and re-cleaning the raw feeds each time.
+    """
+    target = path or f"{workspace_dir(spark)}/tables/county_days"
+    return overwrite_table(county_days(spark, tables_dir), target)
