@@ -73,6 +73,8 @@ def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     other group bounds its overlap with each member.
     """
     members = left if right is None else right
+    if not left or not members:
+        return []
     shift = 0 if right is None else len(left)
     sizes = np.array([len(m) for m in members])
     union, column = np.unique(np.concatenate(members), return_inverse=True)
@@ -95,12 +97,17 @@ def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
     return found
 
 
-def _open_groups(percent: int):
+def _open_groups(percent: int, width: int):
     def open_groups(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["own", "node"])
-        sets = [np.asarray(t).view(np.uint64) for t in part["tokens"]]
-        split = int((part["own"] == key[1]).sum())
-        nodes = part["node"].to_numpy()
+        sets, nodes, split = [], [], 0
+        for own, node, text in zip(part["own"], part["node"], part["text"]):
+            tokens = shingle_set(text or "", width)
+            # Another text under a repeated id isn't the one meant.
+            if len(tokens) and set_digest(tokens) == node and (not nodes or nodes[-1] != node):
+                sets.append(tokens)
+                nodes.append(node)
+                split += own == key[1]
         links = find_links(sets, None, percent) if key[1] == key[2] else find_links(sets[:split], sets[split:], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
 
@@ -148,21 +155,18 @@ def similar_documents(
     members = stored(members, "family-members")
     parts = members.groupBy("family").agg(F.ceil(F.count("*") / GROUP_SIZE).cast("int").alias("parts"))
     grouped = members.join(parts, "family").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    pairs = grouped.select(
-        "*", F.explode(F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda k: F.struct(F.least("own", k).alias("lo"), F.greatest("own", k).alias("hi")))).alias("pair")
-    ).select("id", "node", "family", "own", "pair.lo", "pair.hi")
-
-    def tokens(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            sets = [shingle_set(t or "", width) for t in part["text"]]
-            found = pd.DataFrame({"id": part["id"], "node": part["node"], "tokens": [s.view(np.int64) for s in sets]})
-            yield found[[len(s) > 0 and set_digest(s) == n for s, n in zip(sets, part["node"])]]
+    pairs = (
+        grouped.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
+        .withColumn("lo", F.least("own", "other"))
+        .withColumn("hi", F.greatest("own", "other"))
+    )
 
-    sets = source.join(members.select("id", "node"), "id").mapInPandas(tokens, f"id {id_type}, node long, tokens array<long>")
+    # Texts move rather than their shingles, which take several times the room.
     links = (
-        pairs.join(stored(sets.drop("id").dropDuplicates(["node"]), "family-shingles"), "node")
+        source.join(pairs, "id")
+        .select("family", "lo", "hi", "own", "node", "text")
         .groupBy("family", "lo", "hi")
-        .applyInPandas(_open_groups(percent), "a long, b long")
+        .applyInPandas(_open_groups(percent, width), "a long, b long")
     )
     roots = connected_components(links)
 
