@@ -1,12 +1,12 @@
 """Groups of similar documents by the Jaccard similarity of their word shingles.
 
-The join is exact. Documents with the same shingles count once. Sets that share a
-slice of shingles (see ``Slices``) are gathered into families, outside of which no
-two sets can be similar. A family is partitioned into groups of bounded size, and
-each group's union of shingles is its row of the token-group matrix. A set
-overlaps a member of a group at most as much as it overlaps the union, so a
-group is opened for a set only if that bound reaches the threshold. An opened group
-yields the links that join parts not joined before, never all pairs.
+The join is exact. Documents with the same shingles count once. Two sets can be
+similar only if they share a slice of shingles (see ``Slices``). Sets that share many
+are partitioned into groups of bounded size, and each group's union of
+shingles is its row of the token-group matrix. A set meets the groups that hold a slice
+of its own group. It overlaps a member at most as much as the union, so a group is
+opened for a set only if that bound reaches the threshold. An opened group yields the
+links that join parts not joined before, never all pairs.
 """
 
 from __future__ import annotations
@@ -44,11 +44,11 @@ def _summaries(percent: int, width: int):
     return summaries
 
 
-def _neighbours(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Link each node to the first one under the same key; the rows come in order of key and node.
+def _shared_keys(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The nodes under each key that several have, and the first of them; rows come in order of key and node.
 
-    The first nodes of a partition's first and last key are passed on with the
-    key, so that one whose rows lie in several partitions stays connected.
+    A partition's first and last key are always passed on, since their other
+    nodes may lie in the next partition.
     """
     edges, key, first = [], np.zeros(0, np.int64), np.zeros(0, np.int64)
     for part in parts:
@@ -59,11 +59,11 @@ def _neighbours(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         node = np.concatenate([first[-1:], part["node"].to_numpy(np.int64)])
         run = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
         first = np.repeat(node[run], np.diff(np.append(run, len(key))))
-        edges = edges or [(key[0], first[0])]
-        yield pd.DataFrame({"a": first, "b": node, "key": None})[first != node].drop_duplicates(["a", "b"])
+        edges = edges or [(key[0], first[0], first[0])]
+        others = pd.DataFrame({"key": key, "node": node, "first": first})[first != node].drop_duplicates()
+        yield pd.concat([others, others.assign(node=others["first"]).drop_duplicates()])
     if edges:
-        at, to = zip(edges[0], (key[-1], first[-1]))
-        yield pd.DataFrame({"a": to, "b": to, "key": at})
+        yield pd.DataFrame([*edges, (key[-1], first[-1], first[-1])], columns=["key", "node", "first"])
 
 
 def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
@@ -99,16 +99,16 @@ def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
 
 def _open_groups(percent: int, width: int):
     def open_groups(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["own", "node"])
+        part = part.sort_values(["group", "node"])
         sets, nodes, split = [], [], 0
-        for own, node, text in zip(part["own"], part["node"], part["text"]):
+        for group, node, text in zip(part["group"], part["node"], part["text"]):
             tokens = shingle_set(text or "", width)
             # Another text under a repeated id isn't the one meant.
             if len(tokens) and set_digest(tokens) == node and (not nodes or nodes[-1] != node):
                 sets.append(tokens)
                 nodes.append(node)
-                split += own == key[1]
-        links = find_links(sets, None, percent) if key[1] == key[2] else find_links(sets[:split], sets[split:], percent)
+                split += group == key[0]
+        links = find_links(sets, None, percent) if key[0] == key[1] else find_links(sets[:split], sets[split:], percent)
         return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
 
     return open_groups
@@ -136,36 +136,31 @@ def similar_documents(
     # Range partitioning by key and node spreads a key that very many sets hold over several tasks.
     keyed = summary.where("node IS NOT NULL").select(F.explode("keys").alias("key"), "node")
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    neighbours = stored(
-        keyed.repartitionByRange(n, "key", "node").sortWithinPartitions("key", "node").mapInPandas(_neighbours, "a long, b long, key long"),
-        "slice-neighbours",
+    shared = stored(
+        keyed.repartitionByRange(n, "key", "node")
+        .sortWithinPartitions("key", "node")
+        .mapInPandas(_shared_keys, "key long, node long, first long"),
+        "shared-slices",
     )
-    across = neighbours.where("key IS NOT NULL").groupBy("key").agg(F.min("a").alias("lo"), F.collect_set("a").alias("all"))
-    near = neighbours.where("key IS NULL").select("a", "b").union(across.select(F.col("lo").alias("a"), F.explode("all").alias("b")))
-    families = connected_components(near.where("a != b").distinct())
-
-    # One document stands for each distinct set of a family.
-    members = (
-        summary.where("node IS NOT NULL")
-        .groupBy("node")
-        .agg(F.min("id").alias("id"))
-        .join(families, "node")
-        .select("id", "node", F.col("component").alias("family"))
+    # Near copies share most slices, and so the smallest of the first nodes: that is their group.
+    leaders = shared.groupBy("node").agg(F.min("first").alias("leader"))
+    parts = leaders.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
+    groups = stored(
+        leaders.join(parts, "leader").select("node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("group")), "groups"
     )
-    members = stored(members, "family-members")
-    parts = members.groupBy("family").agg(F.ceil(F.count("*") / GROUP_SIZE).cast("int").alias("parts"))
-    grouped = members.join(parts, "family").withColumn("own", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
-    pairs = (
-        grouped.select("*", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"))
-        .withColumn("lo", F.least("own", "other"))
-        .withColumn("hi", F.greatest("own", "other"))
-    )
-
-    # Texts move rather than their shingles, which take several times the room.
+    # Groups that share a slice, a group with itself included.
+    held = stored(shared.join(groups, "node").select("key", "group").distinct(), "slices-of-groups")
+    pairs = held.toDF("key", "lo").join(held.toDF("key", "hi"), "key").where("lo <= hi").select("lo", "hi").distinct()
+    pairs = stored(pairs, "group-pairs")
+    sides = pairs.select(F.col("lo").alias("group"), "lo", "hi").union(pairs.where("lo != hi").select(F.col("hi").alias("group"), "lo", "hi"))
+
+    # One document stands for each distinct set. Texts move rather than their shingles, which take more room.
+    members = summary.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node")
     links = (
-        source.join(pairs, "id")
-        .select("family", "lo", "hi", "own", "node", "text")
-        .groupBy("family", "lo", "hi")
+        source.join(stored(members, "group-members"), "id")
+        .join(sides, "group")
+        .select("lo", "hi", "group", "node", "text")
+        .groupBy("lo", "hi")
         .applyInPandas(_open_groups(percent, width), "a long, b long")
     )
     roots = connected_components(links)
