@@ -3,10 +3,10 @@
 The join is exact. Documents with the same shingles count once. Two sets can be
 similar only if they share a slice of shingles (see ``Slices``). Sets that share many
 are partitioned into groups of bounded size, and each group's union of
-shingles is its row of the token-group matrix. A set meets the groups that hold a slice
-of its own group. It overlaps a member at most as much as the union, so a group is
-opened for a set only if that bound reaches the threshold. An opened group yields the
-links that join parts not joined before, never all pairs.
+shingles is its row of the token-group matrix. A set visits the groups with which
+it shares enough slices. It overlaps a member at most as much as the union, so a
+group is opened for a set only if that bound reaches the threshold. An opened group yields
+the links that join parts not joined before, never all pairs.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from countyrisk.llm.shingles import Slices, set_digest, shingle_set
 from countyrisk.llm.stored import stored
 
 GROUP_SIZE = 256
+BLOCK_SIZE = 1024
 
 
 def _summaries(percent: int, width: int):
@@ -32,12 +33,14 @@ def _summaries(percent: int, width: int):
             for i in range(0, len(part), 500):
                 own = part.iloc[i : i + 500]
                 sets = [shingle_set(t or "", width) for t in own["text"]]
+                keys = [slices.keys(s) if len(s) else (None, None) for s in sets]
                 yield pd.DataFrame(
                     {
                         "id": own["id"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
                         "node": pd.array([set_digest(s) if len(s) else None for s in sets], "Int64"),
-                        "keys": [slices.keys(s).astype(np.int64) if len(s) else None for s in sets],
+                        "least": pd.array([least for _, least in keys], "Int64"),
+                        "keys": [k if k is None else k.astype(np.int64) for k, _ in keys],
                     }
                 )
 
@@ -66,22 +69,22 @@ def _shared_keys(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame([*edges, (key[-1], first[-1], first[-1])], columns=["key", "node", "first"])
 
 
-def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent: int) -> list[tuple[int, int]]:
-    """Links between the sets of two groups, or within one, that join parts not joined before.
+def find_links(
+    visitors: list[np.ndarray], members: list[np.ndarray], nodes: np.ndarray, percent: int
+) -> list[tuple[int, int]]:
+    """Links between visiting sets and a group's members that join parts not joined before.
 
-    Sets are numbered through both groups. A set's overlap with the union of the
-    other group bounds its overlap with each member.
+    ``nodes`` names the visitors, then the members. A visitor's overlap with the
+    union of the group bounds its overlap with each member.
     """
-    members = left if right is None else right
-    if not left or not members:
+    if not visitors or not members:
         return []
-    shift = 0 if right is None else len(left)
     sizes = np.array([len(m) for m in members])
     union, column = np.unique(np.concatenate(members), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    part = np.arange(len(left) + (0 if right is None else len(right)))
+    part = np.unique(nodes, return_inverse=True)[1]
     found, marked = [], np.zeros(len(union), np.int64)
-    for q, tokens in enumerate(left):
+    for q, tokens in enumerate(visitors):
         at = np.searchsorted(union, tokens)
         at[at == len(union)] = 0
         at = at[union[at] == tokens]
@@ -90,26 +93,23 @@ def find_links(left: list[np.ndarray], right: list[np.ndarray] | None, percent:
         marked[at] = 1
         overlap = np.add.reduceat(marked[column], starts)
         marked[at] = 0
-        for k in np.flatnonzero(100 * overlap >= percent * (len(tokens) + sizes - overlap)) + shift:
+        for k in np.flatnonzero(100 * overlap >= percent * (len(tokens) + sizes - overlap)) + len(visitors):
             if part[q] != part[k]:
                 part[part == part[k]] = part[q]
-                found.append((q, int(k)))
+                found.append((int(nodes[q]), int(nodes[k])))
     return found
 
 
 def _open_groups(percent: int, width: int):
-    def open_groups(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["group", "node"])
-        sets, nodes, split = [], [], 0
-        for group, node, text in zip(part["group"], part["node"], part["text"]):
+    def open_groups(part: pd.DataFrame) -> pd.DataFrame:
+        visitors, members, names = [], [], ([], [])
+        for node, member, text in zip(part["node"], part["member"], part["text"]):
             tokens = shingle_set(text or "", width)
             # Another text under a repeated id isn't the one meant.
-            if len(tokens) and set_digest(tokens) == node and (not nodes or nodes[-1] != node):
-                sets.append(tokens)
-                nodes.append(node)
-                split += group == key[0]
-        links = find_links(sets, None, percent) if key[0] == key[1] else find_links(sets[:split], sets[split:], percent)
-        return pd.DataFrame([(nodes[a], nodes[b]) for a, b in links], columns=["a", "b"])
+            if len(tokens) and set_digest(tokens) == node:
+                (members if member else visitors).append(tokens)
+                names[member].append(node)
+        return pd.DataFrame(find_links(visitors, members, np.array([*names[0], *names[1]]), percent), columns=["a", "b"])
 
     return open_groups
 
@@ -129,7 +129,7 @@ def similar_documents(
     source = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     id_type = source.schema["id"].dataType.simpleString()
     summary = stored(
-        source.mapInPandas(_summaries(percent, width), f"id {id_type}, n_shingles long, node long, keys array<long>"), "shingle-summaries"
+        source.mapInPandas(_summaries(percent, width), f"id {id_type}, n_shingles long, node long, least long, keys array<long>"), "shingle-summaries"
     )
     spark = documents.sparkSession
 
@@ -142,31 +142,34 @@ def similar_documents(
         .mapInPandas(_shared_keys, "key long, node long, first long"),
         "shared-slices",
     )
-    # Near copies share most slices, and so the smallest of the first nodes: that is their group.
-    leaders = shared.groupBy("node").agg(F.min("first").alias("leader"))
+    # Near copies share most slices. So they mostly agree on the smallest of the first nodes, looked
+    # up again through the nodes they share slices with: that is their group.
+    nearest = shared.join(shared.groupBy("node").agg(F.min("first").alias("leader")), "node").groupBy("key").agg(F.min("leader").alias("leader"))
+    leaders = stored(shared.join(nearest, "key").groupBy("node").agg(F.min("leader").alias("leader")), "leaders")
     parts = leaders.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    groups = stored(
-        leaders.join(parts, "leader").select("node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("group")), "groups"
-    )
-    # Groups that share a slice, a group with itself included.
-    held = stored(shared.join(groups, "node").select("key", "group").distinct(), "slices-of-groups")
-    pairs = held.toDF("key", "lo").join(held.toDF("key", "hi"), "key").where("lo <= hi").select("lo", "hi").distinct()
-    pairs = stored(pairs, "group-pairs")
-    sides = pairs.select(F.col("lo").alias("group"), "lo", "hi").union(pairs.where("lo != hi").select(F.col("hi").alias("group"), "lo", "hi"))
-
-    # One document stands for each distinct set. Texts move rather than their shingles, which take more room.
-    members = summary.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id")).join(groups, "node")
+    groups = leaders.join(parts, "leader").select("node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
+    # One document stands for each distinct set.
+    sets = summary.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("least").alias("least"))
+    members = stored(sets.join(groups, "node"), "group-members")
+
+    # A set visits the groups with which it shares as many slices as it would with a similar set.
+    slices = shared.select("key", "node").distinct()
+    held = stored(slices.join(members.select("node", "group"), "node").select("key", "group").distinct(), "slices-of-groups")
+    visits = slices.join(held, "key").groupBy("node", "group").count().join(members.select("node", "id", "least"), "node")
+    visits = stored(visits.where("count >= least").select("id", "node", "group"), "visits")
+    blocks = visits.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks"))
+    visitors = visits.join(blocks, "group").select("id", "node", "group", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.lit(0).alias("member"))
+    residents = members.join(blocks, "group").select("id", "node", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("member"))
+    # Texts move rather than their shingles, which take more room.
     links = (
-        source.join(stored(members, "group-members"), "id")
-        .join(sides, "group")
-        .select("lo", "hi", "group", "node", "text")
-        .groupBy("lo", "hi")
+        source.join(visitors.union(residents), "id")
+        .groupBy("group", "block")
         .applyInPandas(_open_groups(percent, width), "a long, b long")
     )
     roots = connected_components(links)
 
     labelled = stored(
-        summary.drop("keys")
+        summary.drop("keys", "least")
         .join(roots.withColumnRenamed("component", "root"), summary["node"] == roots["node"], "left")
         .select("id", "n_shingles", F.coalesce("root", summary["node"]).alias("label")),
         "labelled-documents",

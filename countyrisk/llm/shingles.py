@@ -79,6 +79,7 @@ class Slices:
 
     def __init__(self, percent: int, growth: float = 1.5):
         self.percent, self.growth, self.first = percent, growth, [1]
+        self.shared: dict[int, int] = {}
 
     def _band(self, size: int) -> int:
         """The band that holds ``size``: bands begin at ``first`` and end before the next."""
@@ -86,22 +87,40 @@ class Slices:
             self.first.append(max(self.first[-1] + 1, int(self.first[-1] * self.growth)))
         return int(np.searchsorted(self.first, size, side="right")) - 1
 
-    def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Keys of a non-empty sorted set."""
-        found = []
+    def _counts(self, band: int) -> tuple[int, int]:
+        """The most elements in which two similar sets of a band differ, and its number of slices."""
+        largest = self.first[band + 1] - 1
+        # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|)
+        differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
+        # A few more slices, since an empty slice is equal in unlike sets.
+        return differ, differ + 1 + (2 + differ * 3 // 100 if differ else 0)
+
+    def _least_shared(self, size: int) -> int:
+        """Slices that a set of this size has in common with any similar one, empty ones included."""
+        if size not in self.shared:
+            other = np.arange(-(-size * self.percent // 100), size * 100 // self.percent + 1)
+            differ = (100 - self.percent) * (size + other) // (100 + self.percent)
+            # The highest band in which both have keys.
+            highest = np.minimum(size, other) * 100 // self.percent
+            self._band(int(highest.max()))
+            bands = np.searchsorted(self.first, highest, side="right") - 1
+            counts = {b: self._counts(b)[1] for b in set(bands.tolist())}
+            self.shared[size] = int(min(np.array([counts[b] for b in bands.tolist()]) - differ))
+        return self.shared[size]
+
+    def keys(self, tokens: np.ndarray) -> tuple[np.ndarray, int]:
+        """Keys of a non-empty sorted set, and how many of them any similar set shares at least."""
+        found, empty, sparse = [], 0, False
         for band in range(self._band(len(tokens)), self._band(len(tokens) * 100 // self.percent) + 1):
-            largest = self.first[band + 1] - 1
-            # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|)
-            differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
-            # A few more slices, since an empty slice is equal in unlike sets.
-            spare = 2 + differ * 3 // 100 if differ else 0
-            count = differ + 1 + spare
+            differ, count = self._counts(band)
             slot = ((tokens >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             starts = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
             salt = mix(slot[starts] * np.uint64(1 << 20) + np.uint64(band + 1))
             found.append(mix(np.add.reduceat(mix(tokens + np.uint64(band)), starts) ^ salt))
-            if count - len(starts) >= count - differ:
+            empty = max(empty, count - len(starts))
+            if len(starts) <= differ:
                 # So many are empty that the equal slices may all be among them.
-                empty = np.setdiff1d(np.arange(count, dtype=np.uint64), slot[starts])
-                found.append(mix(empty * np.uint64(1 << 20) + np.uint64(band + 1)))
-        return np.concatenate(found)
+                sparse = True
+                gaps = np.setdiff1d(np.arange(count, dtype=np.uint64), slot[starts])
+                found.append(mix(gaps * np.uint64(1 << 20) + np.uint64(band + 1)))
+        return np.concatenate(found), 1 if sparse else max(1, self._least_shared(len(tokens)) - empty)

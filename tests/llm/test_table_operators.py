@@ -95,6 +95,7 @@ def _components(rows: list[tuple], width: int, percent: int) -> dict:
 def test_similar_documents_equal_brute_force(spark, monkeypatch, width, percent):
     # Small groups, so that families span several of them.
     monkeypatch.setattr(shingle_join, "GROUP_SIZE", 8)
+    monkeypatch.setattr(shingle_join, "BLOCK_SIZE", 16)
     draw = random.Random(width)
     rows = [(0, None), (1, ""), (2, "Two words"), (3, "two  WORDS"), (4, " \t ")]
     for _ in range(6):
@@ -129,7 +130,8 @@ def test_similar_sets_share_a_slice():
             common = len(np.intersect1d(a, b))
             if 100 * common >= percent * (len(a) + len(b) - common):
                 pairs += 1
-                assert len(np.intersect1d(slices.keys(np.unique(a)), slices.keys(b)))
+                (keys_a, least_a), (keys_b, least_b) = slices.keys(np.unique(a)), slices.keys(b)
+                assert len(np.intersect1d(keys_a, keys_b)) >= max(least_a, least_b) >= 1
 
 
 def test_shingles_ignore_case_and_white_space():
