@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 # Reading-time layouts tried after the ISO-8601 reading, in priority order.
 TIME_FORMATS = ["yyyy-MM-dd HH:mm:ss", "M/d/yyyy H:mm", "M/d/yyyy"]
 
+# ISO-8601: a year, a month, a date, or a date and time with optional fraction and offset.
+_ISO_TIME = (
+    r"\A[0-9]{4}(-[0-9]{2}(-[0-9]{2}"
+    r"([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?)?)?\z"
+)
+
 # An integer literal: optional sign, then decimal digits only.
-_STRICT_INTEGER = r"^[+-]?[0-9]+$"
+_STRICT_INTEGER = r"\A[+-]?[0-9]+\z"
 
 
 def strict_long(text: Column) -> Column:
@@ -53,7 +59,8 @@ def reading_time(c: Column) -> Column:
     time zone must be UTC, so text without an offset is read as UTC.
     """
     text = c.cast("string")
-    attempts = [F.try_to_timestamp(text)] + [
+    # Spark's own reading also takes bare times, padded text and zone names, which are no reading times.
+    attempts = [F.when(text.rlike(_ISO_TIME), F.try_to_timestamp(text))] + [
         F.try_to_timestamp(text, F.lit(fmt)) for fmt in TIME_FORMATS
     ]
     return F.coalesce(*attempts)

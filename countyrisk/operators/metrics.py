@@ -168,16 +168,25 @@ def ranking_from_counts(counts: DataFrame) -> DataFrame:
     return roc_auc_from_ladder(ladder).join(average_precision_from_ladder(ladder), CANDIDATE)
 
 
+def _bin_of(score: Column, edges: Column, bins: int) -> Column:
+    """How many of the sorted ``edges`` a score reaches, by binary search."""
+    steps = F.array(*[F.lit(1 << i) for i in reversed(range(bins.bit_length()))])
+    return F.aggregate(
+        steps, F.lit(0), lambda at, step: F.when(F.get(edges, at + step - 1) <= score, at + step).otherwise(at)
+    )
+
+
 def binned_roc_auc(predictions: DataFrame, bins: int = 1000, label: str = TARGET) -> DataFrame:
     """Approximate ROC-AUC from at most ``bins`` ordered score bins.
 
-    One quantile pass fixes the bin edges; the rows are then reduced to
-    label counts per candidate and bin, and the curve is integrated over
-    bins, treating each bin as one tied score.
+    One quantile pass fixes each candidate's own bin edges; the rows are then
+    reduced to label counts per candidate and bin, and the curve is integrated
+    over bins, treating each bin as one tied score.
     """
-    splits = quantile_splits(predictions, SCORE, bins)
-    bucketed = bucketize(predictions, SCORE, splits, "bin")
-    counts = bucketed.groupBy(*CANDIDATE, "bin").agg(*_label_counts(label))
+    shares = [i / bins for i in range(1, bins)]
+    edges = predictions.groupBy(*CANDIDATE).agg(F.percentile_approx(SCORE, shares, 10 * bins).alias("edges"))
+    binned = predictions.join(edges, CANDIDATE).withColumn("bin", _bin_of(F.col(SCORE), F.col("edges"), bins))
+    counts = binned.groupBy(*CANDIDATE, "bin").agg(*_label_counts(label))
     run_w = Window.partitionBy(*CANDIDATE)
     cum = exclusive_running_sums(counts, CANDIDATE, "bin", ["neg"]).select(
         "*", F.sum("pos").over(run_w).alias("p"), F.sum("neg").over(run_w).alias("n")

@@ -14,14 +14,14 @@ from countyrisk.operators.cleaning import clean_provider_lines
 from countyrisk.operators.history import scoring_features
 from countyrisk.operators.scoring import risk_scores
 from countyrisk.plans.daily import county_days
-from countyrisk.session import workspace_dir
+from countyrisk.session import new_run_dir
 from countyrisk.sources import tables
 from countyrisk.sources.sinks import overwrite_table
 
 
 def _store(spark: SparkSession, df: DataFrame, name: str, output_dir: str | None) -> DataFrame:
-    root = output_dir or f"{workspace_dir(spark)}/tables"
-    return overwrite_table(df, f"{root}/{name}")
+    # A folder of its own for each run, so a later run never replaces a result still in use.
+    return overwrite_table(df, f"{output_dir or new_run_dir(spark, 'tables')}/{name}")
 
 
 def state_summary_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -32,15 +32,18 @@ from countyrisk.schema import (
     TARGET,
     TIME_STRATEGY,
 )
-from countyrisk.session import new_run_dir, workspace_dir
+from countyrisk.session import new_run_dir
 from countyrisk.sources.sinks import overwrite_table
 
 SPLIT_COLUMNS = [*COUNTY_DAY_KEYS, TARGET, "split", "split_date", "validation_strategy"]
 LOGISTIC_ROWS_PER_TASK = 250_000
+ROWS_PER_PARTITION = 5_000
+MOST_PARTITIONS = 4096
 
 
-def _class_counts(train: DataFrame) -> list[int]:
-    return [r[0] for r in train.groupBy(TARGET).count().select("count").collect()]
+def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Labelled training rows, stored once: finding a split needs them more than once."""
+    return overwrite_table(history.training_rows(county_days(spark, tables_dir)), new_run_dir(spark, "training-rows"))
 
 
 def time_split_rows(rows: DataFrame) -> DataFrame:
@@ -50,30 +53,30 @@ def time_split_rows(rows: DataFrame) -> DataFrame:
 
 def time_holdout_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Labelled rows split in time: about the last fifth of dates is held out."""
-    rows = history.training_rows(county_days(spark, tables_dir))
+    rows = labelled_rows(spark, tables_dir)
     return time_split_rows(rows).select(*SPLIT_COLUMNS)
 
 
 def split_class_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Classes on each side of the time split and whether to fall back."""
-    rows = history.training_rows(county_days(spark, tables_dir))
+    rows = labelled_rows(spark, tables_dir)
     return splits.split_class_coverage(time_split_rows(rows))
 
 
 def stratified_holdout_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seeded hold-out of a fifth of each label class."""
-    rows = history.training_rows(county_days(spark, tables_dir))
+    rows = labelled_rows(spark, tables_dir)
     return splits.stratified_holdout_split(rows).select(*SPLIT_COLUMNS)
 
 
 def class_distribution_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per label class, overall and on each side of the time split."""
-    rows = history.training_rows(county_days(spark, tables_dir))
+    rows = labelled_rows(spark, tables_dir)
     return splits.class_distribution(time_split_rows(rows))
 
 
 def _time_train_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = history.training_rows(county_days(spark, tables_dir))
+    rows = labelled_rows(spark, tables_dir)
     return time_split_rows(rows).where(F.col("split") == "train")
 
 
@@ -143,26 +146,24 @@ def fit_candidates(
 ) -> list[FittedCandidate]:
     """Fit and save each candidate: feature sets in order, then models in order.
 
-    The training rows are spread over the cluster's task slots and kept in
-    memory (spilling to disk) for the iterative fits; a lost block is
-    recomputed from the stored split. The fits are independent, so they are
+    The training rows are kept in memory (spilling to disk) for the iterative
+    fits; a lost block is recomputed from the stored split. A forest draws its
+    samples by partition and position, so rows are placed and sorted by their
+    keys, in a number of partitions that follows from their count: the same rows
+    give the same forest on any cluster. The fits are independent, so they are
     submitted from parallel threads: logistic iterations are many small
     jobs, and running candidates side by side keeps the executors busy.
     Results keep the fitting order.
     """
-    spark = prepared.rows.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    train = prepared.train
-    if train.rdd.getNumPartitions() < slots:
-        train = train.repartition(slots)
+    rows = prepared.train.count()
+    partitions = max(1, min(MOST_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))
+    train = prepared.train.repartition(partitions, *COUNTY_DAY_KEYS).sortWithinPartitions(*COUNTY_DAY_KEYS)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     plan = [(fs, mn) for fs in (feature_sets or list(FEATURE_SETS)) for mn in (model_names or MODEL_NAMES)]
     try:
         weights = models.balanced_weights(train)
-        rows = sum(_class_counts(train))
-        # Each logistic iteration is one aggregation job: a task per LOGISTIC_ROWS_PER_TASK rows,
-        # up to every slot, keeps small inputs from paying for idle tasks.
-        lr_parts = max(1, min(train.rdd.getNumPartitions(), -(-rows // LOGISTIC_ROWS_PER_TASK)))
+        # Each logistic iteration is one aggregation job over few columns, so its tasks take more rows.
+        lr_parts = max(1, min(partitions, -(-rows // LOGISTIC_ROWS_PER_TASK)))
         inputs = {"logistic_regression": train.coalesce(lr_parts), "random_forest": train}
 
         def fit_one(candidate: tuple[str, str]) -> FittedCandidate:
@@ -295,13 +296,11 @@ def risk_scores_job(
     if model_uri is None:
         model_uri = train_risk_models(spark, days, new_run_dir(spark, "training")).winner_model_path
     scores = risk_scores(history.scoring_features(days), model_uri, "true", threshold_text)
-    root = output_dir or f"{workspace_dir(spark)}/tables"
-    return overwrite_table(scores, f"{root}/risk_scores")
+    return overwrite_table(scores, f"{output_dir or new_run_dir(spark, 'tables')}/risk_scores")
 
 
 def risk_scores_disabled_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The risk table without a model, stored like the scored one."""
     scores = risk_scores(history.scoring_features(county_days(spark, tables_dir)), None, "false")
-    root = output_dir or f"{workspace_dir(spark)}/tables"
-    return overwrite_table(scores, f"{root}/risk_scores")
+    return overwrite_table(scores, f"{output_dir or new_run_dir(spark, 'tables')}/risk_scores")
 

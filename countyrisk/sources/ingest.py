@@ -2,7 +2,7 @@
 
 Raw files are read as text columns first. The declared schema is then
 applied with Spark expressions: a field whose non-empty text does not fit
-its declared type becomes NULL, and the offending text is kept as JSON in
+its declared type becomes NULL, and the offending text is kept unchanged in
 the rescue column. The same function types a raw DataFrame in batch and a
 raw stream, so stream and batch results agree.
 """
@@ -54,10 +54,10 @@ def apply_declared_schema(
 
     ``raw`` holds every declared field as text (other columns pass through).
     Returns the declared fields with their declared types, followed by the
-    rescue column: NULL when every field fit, else a JSON object of the
-    fields whose text did not fit, with that text unchanged. When ``raw``
+    rescue column: NULL when every field fit, else a line ``field=text`` for
+    each field whose text did not fit, with that text unchanged. When ``raw``
     carries the CSV reader's malformed-line column (a line with too few or
-    too many fields), the whole line is kept in the object as ``_line``.
+    too many fields), the whole line is kept as ``_line=...``.
     """
     declared = {f.name for f in schema.fields}
     typed_cols = []
@@ -67,12 +67,12 @@ def apply_declared_schema(
         text = F.col(f"`{field.name}`").cast("string")
         value, misfit = _typed(text, field.dataType)
         typed_cols.append(value.alias(field.name))
-        misfit_texts.append(F.when(misfit, text).alias(field.name))
+        misfit_texts.append(F.when(misfit, F.concat(F.lit(f"{field.name}="), text)))
         any_misfit = any_misfit | misfit
     if MALFORMED_LINE in raw.columns:
-        misfit_texts.append(F.col(MALFORMED_LINE).alias("_line"))
+        misfit_texts.append(F.concat(F.lit("_line="), F.col(MALFORMED_LINE)))
         any_misfit = any_misfit | F.col(MALFORMED_LINE).isNotNull()
-    rescued = F.when(any_misfit, F.to_json(F.struct(*misfit_texts))).alias(rescue_column)
+    rescued = F.when(any_misfit, F.concat_ws("\n", *misfit_texts)).alias(rescue_column)
     passthrough = [F.col(f"`{c}`") for c in raw.columns if c not in declared and c != MALFORMED_LINE]
     return raw.select(*typed_cols, rescued, *passthrough)
 

@@ -54,6 +54,8 @@ COUNTY_DAY_STORED_SCHEMA = T.StructType(
     [*COUNTY_DAY_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)]
 )
 
+STAGED_SCHEMA = T.StructType([*COUNTY_DAY_STORED_SCHEMA.fields, T.StructField("batch_id", T.LongType(), True)])
+
 BRONZE_SCHEMA = T.StructType(
     [
         *RAW_OUTAGE_SCHEMA.fields,
@@ -178,11 +180,27 @@ def read_county_days(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
     return spark.read.schema(COUNTY_DAY_STORED_SCHEMA).parquet(paths.county_days).select(*COUNTY_DAY_COLUMNS)
 
 
+def _staged_batch(spark: SparkSession, staged: str) -> int | None:
+    """The micro-batch whose complete months are staged, None without a finished copy."""
+    if not table_exists(spark, f"{staged}/_SUCCESS"):
+        return None
+    row = spark.read.schema(STAGED_SCHEMA).parquet(staged).select("batch_id").first()
+    return row[0] if row else None
+
+
 def recompute_dates(
-    spark: SparkSession, paths: PipelinePaths, dates: list, threshold: int = MAJOR_OUTAGE_THRESHOLD
+    spark: SparkSession,
+    paths: PipelinePaths,
+    dates: list,
+    threshold: int = MAJOR_OUTAGE_THRESHOLD,
+    batch_id: int | None = None,
 ) -> None:
     """Recompute the county-days of ``dates`` and replace them in the table.
 
+    A run stopped while months were being replaced may have removed their old
+    rows already. The complete months are therefore staged under the micro-batch's
+    id first, and a repeated batch publishes that copy instead of reading the table.
+
     Only the cleaned-table partitions of ``dates`` are read. The county-day
     table is stored by month, so each touched month is rewritten from the
     recomputed dates plus its untouched dates, staged first so no partition
@@ -190,6 +208,10 @@ def recompute_dates(
     """
     if not dates:
         return
+    staged = f"{paths.warehouse}/staging/county_days"
+    if batch_id is not None and _staged_batch(spark, staged) == batch_id:
+        _publish_staged(spark, paths, staged)
+        return
     months = sorted({d.replace(day=1) for d in dates})
     wanted = F.col("event_date").isin(dates)
     in_months = F.col("event_month").isin(months)
@@ -206,9 +228,15 @@ def recompute_dates(
             .where(month_start(F.col("event_date")).isin(months) & ~wanted)
         )
         fresh = fresh.unionByName(kept)
-    staged = f"{paths.warehouse}/staging/county_days"
-    with_month(fresh).write.mode("overwrite").parquet(staged)
-    overwrite_partitions(spark.read.parquet(staged), paths.county_days, ["event_month"])
+    staging = with_month(fresh).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    staging.write.mode("overwrite").parquet(staged)
+    _publish_staged(spark, paths, staged)
+
+
+def _publish_staged(spark: SparkSession, paths: PipelinePaths, staged: str) -> None:
+    """Replace the staged months in the county-day table."""
+    months = spark.read.schema(STAGED_SCHEMA).parquet(staged).drop("batch_id")
+    overwrite_partitions(months, paths.county_days, ["event_month"])
 
 
 def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> int:
@@ -219,7 +247,7 @@ def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in batch.where(F.col("event_date").isNotNull()).distinct().collect()]
-        recompute_dates(batch.sparkSession, paths, dates, threshold)
+        recompute_dates(batch.sparkSession, paths, dates, threshold, batch_id)
 
     query = (
         outage.unionByName(provider)

@@ -37,14 +37,34 @@ def _marker_path(paths: PipelinePaths) -> str:
     return f"{paths.warehouse}/tables/_published"
 
 
-def _published_state(spark: SparkSession, paths: PipelinePaths) -> str | None:
-    path = _marker_path(paths)
+def _threshold_path(paths: PipelinePaths) -> str:
+    return f"{paths.warehouse}/tables/_major_threshold"
+
+
+def _read_marker(spark: SparkSession, path: str) -> str | None:
+    """The text a marker table holds; None when it is missing, empty or half-written."""
     if not table_exists(spark, path):
         return None
-    row = spark.read.json(path).select("state").first()
+    row = spark.read.schema("state string").json(path).where("state IS NOT NULL").first()
     return row[0] if row else None
 
 
+def _write_marker(spark: SparkSession, path: str, state: str) -> None:
+    spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(path)
+
+
+def _hold_threshold(spark: SparkSession, paths: PipelinePaths, major_threshold: int) -> None:
+    """Refuse a threshold other than the one the stored county-days were flagged with."""
+    recorded = _read_marker(spark, _threshold_path(paths))
+    if recorded is None:
+        _write_marker(spark, _threshold_path(paths), str(major_threshold))
+    elif recorded != str(major_threshold):
+        raise ValueError(
+            f"The stored county-days use a major-outage threshold of {recorded}, not {major_threshold}; "
+            "refresh into a new warehouse folder to change it."
+        )
+
+
 def publish(
     spark: SparkSession,
     paths: PipelinePaths,
@@ -71,6 +91,7 @@ def refresh(
     """Run every step of one refresh and return the county-day table."""
     use_utc(spark)
     ensure_folders(spark, paths)
+    _hold_threshold(spark, paths, major_threshold)
     if has_files(spark, paths.outage_source):
         ingest_raw_outages(spark, paths)
     clean_outage_stream(spark, paths)
@@ -88,9 +109,7 @@ def refresh(
             repr(parse_threshold(high_risk_threshold)),
         ]
     )
-    if state != _published_state(spark, paths):
+    if state != _read_marker(spark, _marker_path(paths)):
         publish(spark, paths, model_uri, enable_scoring, high_risk_threshold)
-        spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(
-            _marker_path(paths)
-        )
+        _write_marker(spark, _marker_path(paths), state)
     return read_county_days(spark, paths)
