@@ -92,8 +92,8 @@ class Slices:
         largest = self.first[band + 1] - 1
         # |A ^ B| <= (1 - t) / (1 + t) * (|A| + |B|)
         differ = (100 - self.percent) * 2 * largest // (100 + self.percent)
-        # A few more slices, since an empty slice is equal in unlike sets.
-        return differ, differ + 1 + (2 + differ * 3 // 100 if differ else 0)
+        # With more slices than that, similar sets share several, unlike ones rarely more than one.
+        return differ, differ + 1 + (2 + differ * 30 // 100 if differ else 0)
 
     def _least_shared(self, size: int) -> int:
         """Slices that a set of this size has in common with any similar one, empty ones included."""
