@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from countyrisk.operators import metrics
+from countyrisk.operators import calibration, metrics
 from countyrisk.operators.scoring import flag_high_risk, parse_threshold
 from countyrisk.schema import FEATURE_SETS, HIGH_RISK_THRESHOLD, TARGET, TIME_STRATEGY
-from countyrisk.session import workspace_dir
+from countyrisk.session import new_run_dir, workspace_dir
 from countyrisk.sources import tables
-from countyrisk.sources.sinks import export_csv
+from countyrisk.sources.sinks import export_csv, overwrite_table
 
 SWEEP_COLUMNS = [
     "threshold",
@@ -194,3 +194,14 @@ def high_risk_flags(predictions: DataFrame, threshold_text: str | float | None =
 def high_risk_flags_job(spark: SparkSession, tables_dir: str, threshold_text: str = "0.70") -> DataFrame:
     """Flags of stored predictions at or above the high-risk threshold (text, default 0.70)."""
     return high_risk_flags(_holdout(spark, tables_dir), threshold_text)
+
+
+def calibrated_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The real odds of a major outage behind each candidate's probabilities.
+
+    The calibration steps are stored beside the counts, for use in scoring.
+    """
+    run_dir = new_run_dir(spark, "calibration")
+    counts = overwrite_table(calibration.score_counts(tables.holdout_predictions(spark, tables_dir)), f"{run_dir}/counts")
+    steps = overwrite_table(calibration.fit_calibration(counts), f"{run_dir}/steps")
+    return calibration.calibrate(counts, steps)
