@@ -32,6 +32,9 @@ CSV_OPTIONS = {
 # Column where the CSV reader keeps a line whose field count does not match.
 MALFORMED_LINE = "_malformed_line"
 
+# Fields read of a line whose columns are found by its file's own header.
+MOST_COLUMNS = 64
+
 
 def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """The typed value of a text field and whether the text misfits the type."""
@@ -107,14 +110,39 @@ def text_schema(columns: list[str], keep_malformed: bool = False) -> T.StructTyp
     return T.StructType(fields)
 
 
-def csv_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header lines of the CSV files under ``path``.
+def csv_cells_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the lines of newly landed CSV files, header lines included, as arrays of text ``cells``.
+
+    For feeds whose columns differ from file to file. The first ``MOST_COLUMNS``
+    fields of a line are read.
+    """
+    names = [f"_c{i}" for i in range(MOST_COLUMNS)]
+    reader = spark.readStream.schema(text_schema(names)).options(**CSV_OPTIONS | {"header": "false"}).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(path)
+
+
+def fields_by_header(lines: DataFrame, accepted: dict[str, list[str]], needed: list[str]) -> DataFrame:
+    """Fields of CSV lines, found by the header of each line's own file.
 
-    Feeds with aliased column names are cleaned by name, so the stream's
-    schema is fixed from the header when the query is planned.
+    ``lines`` holds ``cells`` and ``source_file``. ``accepted`` lists a field's
+    column names, the first listed one winning; the field takes the first name and is
+    NULL in files without such a column. A header is a line with a name for each
+    of the ``needed`` fields; files without one have no usable lines and give none.
     """
-    reader = spark.read.options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
-    return reader.csv(path).columns
+    is_header = F.lit(True)
+    for field in needed:
+        is_header &= F.coalesce(F.arrays_overlap("cells", F.array(*map(F.lit, accepted[field]))), F.lit(False))
+    places = [
+        F.coalesce(*(F.nullif(F.array_position("cells", name), F.lit(0)) for name in names)).alias(f"at_{field}")
+        for field, names in accepted.items()
+    ]
+    headers = lines.where(is_header).dropDuplicates(["source_file"]).select("source_file", *places)
+    # One row per file of a micro-batch, and those are limited.
+    found = lines.where(~is_header).join(F.broadcast(headers), "source_file")
+    values = [F.get("cells", (F.col(f"at_{field}") - 1).cast("int")).alias(names[0]) for field, names in accepted.items()]
+    return found.select(*values, *(c for c in lines.columns if c != "cells"))
 
 
 def csv_text_stream(

@@ -6,7 +6,7 @@ that arrived since the previous one and then stops:
 
 1. raw outage files -> raw table (declared schema, rescued text, lineage);
 2. raw table -> cleaned outage readings;
-3. raw per-utility files -> cleaned utility readings (columns by alias);
+3. raw per-utility files -> cleaned utility readings (columns by each file's header);
 4. both cleaned tables -> county-day table, through ``foreachBatch``.
 
 County-days cannot be appended: a late line revises a day that is already
@@ -27,6 +27,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,17 +40,21 @@ from countyrisk.schema import (
     CLEAN_SCHEMA,
     COUNTY_DAY_COLUMNS,
     COUNTY_DAY_SCHEMA,
+    FIELD_ALIASES,
     MAJOR_OUTAGE_THRESHOLD,
     RAW_OUTAGE_SCHEMA,
     RESCUE_COLUMN,
 )
 from countyrisk.functions.calendar import month_start
 from countyrisk.session import use_utc
-from countyrisk.sources.ingest import bronze_rows, csv_header, csv_text_stream, with_lineage
+from countyrisk.sources.ingest import bronze_rows, csv_cells_stream, csv_text_stream, fields_by_header, with_lineage
 from countyrisk.sources.sinks import append_stream, overwrite_partitions
 
 CLEAN_STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
 
+# The per-utility table keeps the rows of each micro-batch apart.
+PROVIDER_STORED_SCHEMA = T.StructType([*CLEAN_STORED_SCHEMA.fields, T.StructField("load_batch", T.LongType(), True)])
+
 COUNTY_DAY_STORED_SCHEMA = T.StructType(
     [*COUNTY_DAY_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)]
 )
@@ -143,20 +148,33 @@ def clean_outage_stream(spark: SparkSession, paths: PipelinePaths) -> int:
     )
 
 
-def clean_provider_stream(
-    spark: SparkSession, paths: PipelinePaths, max_files_per_trigger: int | None = 1000
-) -> int:
+def clean_provider_stream(spark: SparkSession, paths: PipelinePaths, max_files_per_trigger: int = 1000) -> int:
     """Append cleaned rows of newly landed per-utility files.
 
-    The feed's columns are found by alias from the files' header when the
-    query is planned.
+    Utilities name and order their columns differently, so each file's fields are
+    found by its own header. A micro-batch has a folder of its own in the table, which
+    a repeated batch replaces: a restart neither loses nor repeats a line.
     """
     use_utc(spark)
-    columns = csv_header(spark, paths.provider_source)
-    raw = csv_text_stream(spark, paths.provider_source, columns, max_files_per_trigger)
-    cleaned = with_month(clean_readings(with_lineage(raw, paths.landing_root)))
+    lines = with_lineage(csv_cells_stream(spark, paths.provider_source, max_files_per_trigger), paths.landing_root)
+    cells = F.array(*(c for c in lines.columns if c.startswith("_c"))).alias("cells")
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            fields = fields_by_header(batch, FIELD_ALIASES, ["state", "county", "timestamp"])
+            cleaned = with_month(clean_readings(fields))
+            writer = cleaned.hint("rebalance", "event_month").write.mode("overwrite").partitionBy("event_month")
+            writer.parquet(f"{paths.silver_provider}/load_batch={batch_id}")
+        finally:
+            batch.unpersist()
+
     return _run(
-        append_stream(cleaned, paths.silver_provider, paths.checkpoint("silver_provider"), ["event_month"])
+        lines.select(cells, "source_file", "processing_time")
+        .writeStream.foreachBatch(append)
+        .option("checkpointLocation", paths.checkpoint("silver_provider"))
+        .trigger(availableNow=True)
+        .start()
     )
 
 
@@ -167,7 +185,7 @@ def with_month(df: DataFrame) -> DataFrame:
 
 def read_cleaned_by_month(spark: SparkSession, path: str) -> DataFrame:
     """A cleaned-readings table with its month partition column."""
-    return spark.read.schema(CLEAN_STORED_SCHEMA).parquet(path)
+    return spark.read.schema(CLEAN_STORED_SCHEMA).parquet(path).select(*CLEAN_STORED_SCHEMA.names)
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
@@ -243,7 +261,9 @@ def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int
     """Bring the county-day table up to date with newly cleaned rows."""
     use_utc(spark)
     outage = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_outages).select("event_date")
-    provider = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_provider).select("event_date")
+    # A repeated micro-batch replaces its files; the new ones name the same dates.
+    files = spark.readStream.schema(PROVIDER_STORED_SCHEMA).option("ignoreMissingFiles", "true")
+    provider = files.parquet(paths.silver_provider).select("event_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in batch.where(F.col("event_date").isNotNull()).distinct().collect()]

@@ -32,11 +32,11 @@ def _paths(tmp_path) -> pipeline.PipelinePaths:
 HEADER = "fips_code,county,state,sum,run_start_time"
 
 
-def _land(root: str, rel: str, lines: list[str]) -> None:
+def _land(root: str, rel: str, lines: list[str], header: str = HEADER) -> None:
     path = os.path.join(root, rel)
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write("\n".join([HEADER, *lines]) + "\n")
+        fh.write("\n".join([header, *lines]) + "\n")
 
 
 def test_incremental_deliveries_revise_days(spark, tmp_path):
@@ -90,6 +90,29 @@ def test_restart_after_partial_run(spark, tmp_path):
     assert pipeline.read_bronze(spark, paths).count() == 2
 
 
+def test_utility_files_name_their_own_columns(spark, tmp_path):
+    paths = _paths(tmp_path)
+    _land(paths.landing_root, "raw/provider_feed/a.csv", [
+        '01001,Autauga,Alabama,"1,234",2024-01-01 00:15:00,32.5,North',
+        "01001,Autauga,Alabama,,2024-01-01 00:30:00,,",
+    ], "FIPS,county_name,State,customers_out_count,timestamp,lat,provider")
+    _land(paths.landing_root, "raw/provider_feed/b.csv", [
+        "South,Alabama,2024-01-02 00:15:00,Autauga,7000,9,01001",
+    ], "Utility,STATE,Run Start Time,County,outage_count,sum,county_fips")
+    _land(paths.landing_root, "raw/provider_feed/unusable.csv", ["Alabama,5"], "State,outage_count")
+    assert refresh(spark, paths).count() == 2
+    _land(paths.landing_root, "raw/provider_feed/c.csv", ["2024-01-03 00:15:00,1,Alabama,Autauga"], "date,customers_out,state,county")
+    refresh(spark, paths)
+    assert refresh(spark, paths).count() == 2
+    rows = pipeline.read_cleaned(spark, paths.silver_provider).orderBy("event_timestamp").collect()
+    assert [(r["fips_code"], r["customers_out"], r["latitude"], r["utility"], r["source_file"]) for r in rows] == [
+        ("01001", 1234, 32.5, "North", "raw/provider_feed/a.csv"),
+        ("01001", None, None, None, "raw/provider_feed/a.csv"),
+        ("01001", 7000, None, "South", "raw/provider_feed/b.csv"),
+        (None, 1, None, None, "raw/provider_feed/c.csv"),
+    ]
+
+
 def test_switching_scoring_on_republishes(spark, tmp_path):
     paths = _paths(tmp_path)
     lines = []
