@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import base64
 import hashlib
-import unicodedata
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -30,7 +29,6 @@ END, LETTER, NUMBER, OTHER, BLANK, SPACE, SHORT, LONG = range(8)
 #: States after a character: as its class, or inside a contraction with two, one or no letters to come.
 _TWO, _ONE, _DONE = 6, 7, 8
 _STATES = 9
-_WHITE = [*range(9, 14), 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _BLOCK = 512
 _MOST_SLICES = 300_000
 _BATCH = 1 << 19
@@ -57,10 +55,15 @@ _AFTER, _BEGINS = _automaton()
 
 @lru_cache(maxsize=1)
 def _classes() -> np.ndarray:
-    """The class of every codepoint."""
-    kinds = {"L": LETTER, "N": NUMBER}
-    table = np.fromiter((kinds.get(unicodedata.category(chr(c))[0], OTHER) for c in range(0x110000)), np.uint8, 0x110000)
-    table[_WHITE] = SPACE
+    """The class of every codepoint, by the character tables of the library that the ranks are made for.
+
+    Those of Python may be older or newer, and then tell other letters apart.
+    """
+    table = np.full(0x110000, OTHER, np.uint8)
+    every = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    for kind, members in ((LETTER, r"\p{L}"), (NUMBER, r"\p{N}"), (SPACE, r"\s")):
+        found = tiktoken.Encoding("members", pat_str=members, mergeable_ranks={bytes([b]): b for b in range(256)}, special_tokens={})
+        table[np.frombuffer(bytes(found.encode_ordinary(every)).decode().encode("utf-32-le"), np.uint32)] = kind
     table[ord(" ")] = BLANK
     return table
 

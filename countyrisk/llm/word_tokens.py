@@ -36,12 +36,16 @@ def _byte_alphabet() -> dict[str, int]:
 class _Words(dict):
     """Word to the bytes of its ids (unsigned 32-bit, little-endian), encoded when first asked for."""
 
-    def __init__(self, merges: tiktoken.Encoding):
-        self.merges = merges
+    def __init__(self, merges: tiktoken.Encoding, library: Tokenizer):
+        self.merges, self.library = merges, library
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _MOST_WORDS:
             self.clear()
+        if not word.isascii() and any(unicodedata.category(c) == "Cn" for c in word):
+            # Characters newer than Python's tables may be letters to the library, or not.
+            self[word] = found = array("I", self.library.encode(word, add_special_tokens=False).ids).tobytes()
+            return found
         # Lower-casing is by character: no special form for a sigma at the word's end.
         plain = word.lower() if word.isascii() else unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
         ids = array("I")
@@ -63,7 +67,7 @@ class WordTokenizer:
             if token not in special:
                 ends = token.endswith("</w>")
                 ranks[bytes(alphabet[c] for c in token.removesuffix("</w>")) + _WORD_END * ends] = i
-        self.words = _Words(tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}))
+        self.words = _Words(tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={}), self.library)
 
     def encode(self, text: str) -> bytes:
         """Ids of the text, without special tokens, as unsigned 32-bit little-endian integers."""

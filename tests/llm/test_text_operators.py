@@ -19,6 +19,8 @@ from countyrisk.llm import byte_bpe, html_text, jobs, language, licenses, qualit
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters that take part in some rule of the splitting.
 ALPHABET = list("''''   \n\t\r\x1c\x85\xa0　stmdrevlaSZ09!?.<|>ß٣é́Ⅷ漢Σ\U0001f600")
+#: Letters that only newer versions of Unicode know, which libraries may tell apart differently.
+ALPHABET += ["\u1c89", "\ua7cb", "\u0558", "\U00010940", "\U00010d40", "\U000323b0"]
 
 
 def _texts(n: int) -> list[str]:
