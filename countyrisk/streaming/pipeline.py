@@ -113,11 +113,15 @@ class PipelinePaths:
     def county_rankings(self) -> str:
         return f"{self.warehouse}/tables/gold_county_rankings"
 
+    @property
+    def outage_episodes(self) -> str:
+        return f"{self.warehouse}/tables/outage_episodes"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.warehouse}/checkpoints/{name}"
 
 
-def _run(query) -> int:
+def run_available(query) -> int:
     """Wait for an available-now query and return how many rows it read."""
     query.awaitTermination()
     if query.exception() is not None:
@@ -131,7 +135,7 @@ def ingest_raw_outages(spark: SparkSession, paths: PipelinePaths, max_files_per_
     names = [f.name for f in RAW_OUTAGE_SCHEMA.fields]
     raw = csv_text_stream(spark, paths.outage_source, names, max_files_per_trigger, keep_malformed=True)
     bronze = bronze_rows(raw, RAW_OUTAGE_SCHEMA, paths.landing_root).select(*BRONZE_COLUMNS)
-    return _run(append_stream(bronze, paths.bronze, paths.checkpoint("bronze_outages")))
+    return run_available(append_stream(bronze, paths.bronze, paths.checkpoint("bronze_outages")))
 
 
 def read_bronze(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
@@ -143,7 +147,7 @@ def clean_outage_stream(spark: SparkSession, paths: PipelinePaths) -> int:
     use_utc(spark)
     bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.bronze)
     cleaned = with_month(clean_readings(bronze))
-    return _run(
+    return run_available(
         append_stream(cleaned, paths.silver_outages, paths.checkpoint("silver_outages"), ["event_month"])
     )
 
@@ -169,7 +173,7 @@ def clean_provider_stream(spark: SparkSession, paths: PipelinePaths, max_files_p
         finally:
             batch.unpersist()
 
-    return _run(
+    return run_available(
         lines.select(cells, "source_file", "processing_time")
         .writeStream.foreachBatch(append)
         .option("checkpointLocation", paths.checkpoint("silver_provider"))
@@ -257,26 +261,30 @@ def _publish_staged(spark: SparkSession, paths: PipelinePaths, staged: str) -> N
     overwrite_partitions(months, paths.county_days, ["event_month"])
 
 
+def cleaned_rows_stream(spark: SparkSession, paths: PipelinePaths, columns: list[str]) -> DataFrame:
+    """Columns of the rows added to both cleaned tables, as a stream."""
+    outage = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_outages)
+    # A repeated micro-batch of the utility feed replaces its files by new ones with the same rows.
+    files = spark.readStream.schema(PROVIDER_STORED_SCHEMA).option("ignoreMissingFiles", "true")
+    return outage.select(*columns).unionByName(files.parquet(paths.silver_provider).select(*columns))
+
+
 def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> int:
     """Bring the county-day table up to date with newly cleaned rows."""
     use_utc(spark)
-    outage = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_outages).select("event_date")
-    # A repeated micro-batch replaces its files; the new ones name the same dates.
-    files = spark.readStream.schema(PROVIDER_STORED_SCHEMA).option("ignoreMissingFiles", "true")
-    provider = files.parquet(paths.silver_provider).select("event_date")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         dates = [r[0] for r in batch.where(F.col("event_date").isNotNull()).distinct().collect()]
         recompute_dates(batch.sparkSession, paths, dates, threshold, batch_id)
 
     query = (
-        outage.unionByName(provider)
+        cleaned_rows_stream(spark, paths, ["event_date"])
         .writeStream.foreachBatch(upsert)
         .option("checkpointLocation", paths.checkpoint("county_days"))
         .trigger(availableNow=True)
         .start()
     )
-    return _run(query)
+    return run_available(query)
 
 
 def _fs_path(spark: SparkSession, path: str):
