@@ -77,6 +77,23 @@ def test_repeated_passages_of_odd_rows(spark):
     assert line_dedup.remove_repeated_passages(_table(spark, rows).limit(0)).count() == 0
 
 
+def test_repeated_passages_within_lines(spark):
+    # Made-up sentences of ten words each.
+    said = [" ".join(f"w{i}{k}" for k in range(10)) + "." for i in range(12)]
+    long = " ".join(f"v{k}" for k in range(60)) + "."
+    rows = [
+        (1, " ".join(said[:7])),
+        (2, f"Own start.  {' '.join(said[:4])}\n{' '.join(said[4:7])} Own end.\nLast"),
+        (3, f"Before. {' '.join(said[1:4])} After."),
+        (4, f"{long} Next."),
+        (5, f"  Other. {long}\n\nMore."),
+        (6, f"{' '.join(said[:7])}"),
+    ]
+    found = {r["doc_id"]: (r["text"], r["lines_removed"]) for r in line_dedup.remove_repeated_passages(_table(spark, rows)).collect()}
+    kept = {i: (text, 0) for i, text in rows if i in (1, 3, 4)}
+    assert found == kept | {2: ("Own start.\nOwn end.\nLast", 2), 5: ("  Other.\n\nMore.", 1), 6: ("", 1)}
+
+
 def _components(rows: list[tuple], width: int, percent: int) -> dict:
     sets, label = {}, {}
     for i, text in rows:
