@@ -29,8 +29,13 @@ def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds, and count the characters anew."""
-    found = line_dedup.remove_repeated_passages(docs).select(docs.columns)
+    """Cut passages that an earlier document holds, and count the characters anew.
+
+    Documents of which nothing is left are dropped: earlier ones hold all they said.
+    """
+    found = line_dedup.remove_repeated_passages(docs)
+    emptied = (F.col("lines_removed") > 0) & ~F.col("text").rlike("\\S")
+    found = found.where(~F.coalesce(emptied, F.lit(False))).select(docs.columns)
     return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 

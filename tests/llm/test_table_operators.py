@@ -225,6 +225,19 @@ def test_pipeline_runs_and_keeps_clean_documents(spark, small_tables):
     assert set(packed["doc_id"]) == {r["doc_id"] for r in docs.select("doc_id").collect()}
 
 
+def test_exact_copies_are_not_packed(spark, small_tables):
+    docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    # Made-up copies of one text, and a text that was empty from the start.
+    text = "\n\n".join(" ".join(f"w{i}{k}" for k in range(12)) + "." for i in range(8))
+    rows = [(1, text), (2, text), (3, text + "\n"), (4, "")]
+    planted = spark.createDataFrame(rows, "doc_id long, text string")
+    planted = planted.select(*[F.col(c) if c in planted.columns else F.lit(None).cast(t).alias(c) for c, t in docs.dtypes])
+    left = planted
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        left = stage(spark, left, small_tables)
+    assert {r["doc_id"] for r in left.collect()} == {1, 4}
+
+
 def test_pipeline_of_an_empty_table(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
