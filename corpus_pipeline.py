@@ -23,9 +23,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that are more likely junk than usable."""
+    """Drop documents that are more likely junk or abusive than clean."""
     model = quality.fit_quality_model(jobs.graded_documents(spark, tables_dir))
-    return docs.where(F.coalesce(F.get(model.grade(F.col("text"))["at_least"], F.lit(0)), F.lit(1.0)) >= 0.5)
+    return docs.where(jobs.clean_probability(model.grade(F.col("text"))) >= 0.5)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

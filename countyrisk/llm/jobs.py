@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countyrisk.llm import byte_bpe, html_text, language, licenses, line_dedup, metric_search, packing, quality, shingle_join, word_tokens
@@ -38,17 +38,22 @@ def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "documents").select("doc_id", "text").join(labels, "doc_id").select("doc_id", "text", grade.alias("grade"))
 
 
+def clean_probability(grade: Column) -> Column:
+    """Chance of the clean grade, from a graded text; 0 if no rated document has that grade."""
+    return F.coalesce(F.get(grade["at_least"], F.lit(1)), F.lit(0.0))
+
+
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Expected grade of every document, the chance that it is usable and that it is clean, and whether it is selected."""
     model = quality.fit_quality_model(graded_documents(spark, tables_dir))
     graded = read_table(spark, tables_dir, "documents").select("doc_id", model.grade(F.col("text")).alias("q"))
-    usable = F.coalesce(F.get("q.at_least", F.lit(0)), F.lit(0.0))
+    clean = clean_probability(F.col("q"))
     return graded.select(
         "doc_id",
         F.col("q.expected_grade").alias("expected_grade"),
-        usable.alias("p_usable"),
-        F.coalesce(F.get("q.at_least", F.lit(1)), F.lit(0.0)).alias("p_clean"),
-        (usable >= 0.5).alias("kept"),
+        F.coalesce(F.get("q.at_least", F.lit(0)), F.lit(0.0)).alias("p_usable"),
+        clean.alias("p_clean"),
+        (clean >= 0.5).alias("kept"),
     )
 
 

@@ -215,10 +215,15 @@ def test_nearest_vectors_of_odd_rows(spark, monkeypatch):
 
 def test_pipeline_runs_and_keeps_clean_documents(spark, small_tables):
     docs = spark.read.parquet(f"{small_tables}/documents.parquet")
+    clean = jobs.graded_documents(spark, small_tables).where("grade = 2").select("doc_id")
     for name, stage in corpus_pipeline.STAGES[:-1]:
         left = stage(spark, docs, small_tables)
         assert left.dtypes == docs.dtypes, name
-        assert left.count() > 0.8 * docs.count(), name
+        if stage is corpus_pipeline.select_quality:
+            # Junk and abusive documents go here, so only the clean ones have to stay.
+            assert left.join(clean, "doc_id").count() > 0.95 * docs.join(clean, "doc_id").count(), name
+        else:
+            assert left.count() > 0.8 * docs.count(), name
         docs = left
     packed = corpus_pipeline.run(spark, small_tables).toPandas()
     _check_packing(packed, 4096)

@@ -85,7 +85,7 @@ def test_quality_grades_follow_the_ratings(spark, tables_sf001):
     found = jobs.document_quality(spark, tables_sf001).join(grades, "doc_id").toPandas()
     means = found.groupby("grade")["expected_grade"].mean()
     assert means[0] < 0.5 < means[1] < 1.5 < means[2]
-    assert (found["kept"] == (found["grade"] > 0)).mean() > 0.95
+    assert (found["kept"] == (found["grade"] == 2)).mean() > 0.95
     assert (found["p_usable"] >= found["p_clean"]).all()
 
 
