@@ -5,8 +5,8 @@ its text and how many of its tags are links. The densities of an element's
 children are summed; the element with the largest sum holds the content. The
 threshold is the lowest density on the path from that element up to the body:
 branches of the element that fall below it and hold mostly links are left out.
-Elements that state another purpose (menus, footers, forms, scripts, adverts, ...)
-never count as text.
+Elements that state another purpose (menus, footers,
+forms, scripts, adverts, ...) never count as text.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Elements that may stand in a page's head; any other one ends it.
+_IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript template".split())
 #: Elements that end an open paragraph.
 _ENDS_PARAGRAPH = frozenset(
     "address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split()
@@ -56,52 +58,47 @@ _NAMES = re.compile(r"[A-Za-z][a-z]*")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent, self.children = tag, parent, []
+        #: Whether it never counts as text, and whether its name states another purpose.
+        self.skipped = self.named = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 class _Tree(HTMLParser):
-    """Elements and text of a page, without the parts that serve another purpose."""
+    """Elements and text of a page; the parts that serve another purpose are marked."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("body", None)
-        self.skipping: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.append(tag)
-            return
+        if self.at.tag == "head" and tag not in _IN_HEAD:
+            self.at = self.at.parent
         if tag in ("html", "body"):
             return
         if tag in _ENDS_PARAGRAPH:
-            self._close({"p"}, {"td", "th", "li", "article", "section", "div", "blockquote", "main", "button"})
+            self._close({"p"}, {"td", "th", "li", "article", "section", "div", "blockquote", "main", "button", "object", "template"})
         if tag in _SIBLINGS:
             self._close(*_SIBLINGS[tag])
         if tag in _EMPTY:
             if tag not in _INLINE:
                 self.at.children.append(_Node(tag, self.at))
             return
-        if tag in _SKIPPED or self._other_purpose(tag, attrs):
-            self.at.children.append("" if tag in _INLINE else _Node(tag, self.at))
-            self.skipping.append(tag)
-            return
         node = _Node(tag, self.at)
+        marked = tag not in ("article", "main")
+        node.skipped = tag in _SKIPPED or (marked and any(n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs))
+        node.named = self._other_purpose(attrs)
+        node.skipped |= marked and node.named
         self.at.children.append(node)
         self.at = node
 
     @staticmethod
-    def _other_purpose(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in ("article", "main"):
-            return False
+    def _other_purpose(attrs: list[tuple[str, str | None]]) -> bool:
         for name, value in attrs:
-            if name == "hidden" or (name == "aria-hidden" and value == "true"):
-                return True
             if name in ("class", "id", "role") and value and not _PURPOSES.isdisjoint(w.lower() for w in _NAMES.findall(value)):
                 return True
         return False
@@ -120,10 +117,6 @@ class _Tree(HTMLParser):
         self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag: str) -> None:
-        if self.skipping:
-            if tag == self.skipping[0]:
-                self.skipping.pop()
-            return
         node = self.at
         while node.parent is not None and node.tag != tag:
             node = node.parent
@@ -131,15 +124,14 @@ class _Tree(HTMLParser):
             self.at = node.parent
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
-            self.at.children.append(data)
+        self.at.children.append(data)
 
 
 def _in_order(root: _Node) -> list[_Node]:
-    """All elements, parents before children."""
+    """All elements that may count as text, parents before children."""
     found = [root]
     for node in found:
-        found += [c for c in node.children if isinstance(c, _Node)]
+        found += [c for c in node.children if isinstance(c, _Node) and not c.skipped]
     return found
 
 
@@ -150,6 +142,8 @@ def _measure(root: _Node) -> list[_Node]:
         for child in node.children:
             if isinstance(child, str):
                 node.chars += len(child.strip())
+            elif child.skipped:
+                node.tags += child.tag not in _INLINE
             else:
                 node.chars += child.chars
                 node.tags += child.tags + 1
@@ -184,7 +178,7 @@ def _blocks(root: _Node, threshold: float) -> list[str]:
             if text := " ".join("".join(line).split()):
                 blocks.append(text)
             line = []
-        if item is None or (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and block):
+        if item is None or item.skipped or (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and block):
             continue
         if block:
             waiting.append(None)

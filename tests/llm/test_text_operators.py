@@ -147,6 +147,17 @@ def test_main_text_of_pages():
     assert html_text.main_text(plain).startswith("Some words") and "Page 3" not in html_text.main_text(plain)
 
 
+#: Made-up paragraphs of about 300 characters.
+PARAGRAPHS = [f"Part {i} says " + "some plain words " * 17 + "here." for i in range(10)]
+
+
+def test_main_text_after_unclosed_skipped_elements():
+    text = "".join(f"<p>{p}" for p in PARAGRAPHS)
+    assert html_text.main_text(f'<body><article><p class="notice">Old{text}</article>') == " ".join(PARAGRAPHS)
+    assert html_text.main_text(f'<ul><li class="promo">Buy<li>{PARAGRAPHS[0]}</ul>') == PARAGRAPHS[0]
+    assert html_text.main_text(f"<head><title>t</title><body>{text}") == " ".join(PARAGRAPHS)
+
+
 def test_page_text_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "no markup", "c"), (4, "<div>" * 20_000 + "deep", "d"), (5, "<p>" + "long " * 100_000, "e")]
     found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
