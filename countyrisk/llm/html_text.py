@@ -6,7 +6,8 @@ children are summed; the element with the largest sum holds the content. The
 threshold is the lowest density on the path from that element up to the body:
 branches of the element that fall below it and hold mostly links are left out.
 Elements that state another purpose (menus, footers,
-forms, scripts, adverts, ...) never count as text.
+forms, scripts, adverts, ...) never count as text, unless only their name says so and
+they hold the article.
 """
 
 from __future__ import annotations
@@ -92,7 +93,6 @@ class _Tree(HTMLParser):
         marked = tag not in ("article", "main")
         node.skipped = tag in _SKIPPED or (marked and any(n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs))
         node.named = self._other_purpose(attrs)
-        node.skipped |= marked and node.named
         self.at.children.append(node)
         self.at = node
 
@@ -135,6 +135,35 @@ def _in_order(root: _Node) -> list[_Node]:
     return found
 
 
+def _skip_named(root: _Node) -> None:
+    """Skip the elements whose name states another purpose, but not those around the article.
+
+    These hold an article or main element with much of the text of the largest
+    one, or most of the page's text outside links. The latter counts only within
+    an article or main element if the page has any.
+    """
+    nodes = _in_order(root)
+    if not any(n.named for n in nodes):
+        return
+    plain: dict[_Node, int] = {}
+    for node in reversed(nodes):
+        texts = (len(c.strip()) if isinstance(c, str) else plain.get(c, 0) for c in node.children)
+        plain[node] = 0 if node.tag == "a" else sum(texts)
+    articles = [n for n in nodes if n.tag in ("article", "main") and not n.named]
+    largest = max((plain[n] for n in articles), default=0)
+    around: set[_Node] = set()
+    for node in articles:
+        while 2 * plain[node] >= largest and node.parent is not None and node.parent not in around:
+            node = node.parent
+            around.add(node)
+    within = set(articles or [root])
+    for node in nodes:
+        if node.parent in within:
+            within.add(node)
+        if node.named and node.tag not in ("article", "main") and node not in around:
+            node.skipped = node not in within or 2 * plain[node] <= plain[root]
+
+
 def _measure(root: _Node) -> list[_Node]:
     """Fill in the counts, densities and sums; deep pages need no recursion."""
     nodes = _in_order(root)
@@ -191,6 +220,7 @@ def main_text(html: str) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    _skip_named(tree.root)
     nodes = _measure(tree.root)
     best = max(nodes, key=lambda n: n.total)
     # An article or main element that holds the densest part is taken whole, heading and all.

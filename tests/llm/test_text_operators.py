@@ -158,6 +158,13 @@ def test_main_text_after_unclosed_skipped_elements():
     assert html_text.main_text(f"<head><title>t</title><body>{text}") == " ".join(PARAGRAPHS)
 
 
+def test_main_text_in_wrappers_named_for_other_parts():
+    text = "".join(f"<p>{p}</p>" for p in PARAGRAPHS)
+    comments = '<div class="comments"><p>Nice post!</p></div>'
+    for page in (f"<article>{text}{comments}</article>", f"<div>{text}</div>{comments}"):
+        assert html_text.main_text(f'<div class="layout has-sidebar"><div id="content-with-comments">{page}</div></div>') == " ".join(PARAGRAPHS)
+
+
 def test_page_text_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "no markup", "c"), (4, "<div>" * 20_000 + "deep", "d"), (5, "<p>" + "long " * 100_000, "e")]
     found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
