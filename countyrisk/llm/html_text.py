@@ -5,7 +5,8 @@ its text and how many of its tags are links. The densities of an element's
 children are summed; the element with the largest sum holds the content. The
 threshold is the lowest density on the path from that element up to the body:
 branches of the element that fall below it and hold mostly links are left out.
-Elements that state another purpose (menus, footers,
+Where no article or main element marks the content, siblings that reach the threshold
+and headings belong to it too. Elements that state another purpose (menus, footers,
 forms, scripts, adverts, ...) never count as text, unless only their name says so and
 they hold the article.
 """
@@ -33,6 +34,7 @@ _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that may stand in a page's head; any other one ends it.
 _IN_HEAD = frozenset("title meta link base basefont bgsound script style noscript template".split())
 #: Elements that end an open paragraph.
@@ -215,6 +217,21 @@ def _blocks(root: _Node, threshold: float) -> list[str]:
     return blocks
 
 
+def _widened(best: _Node, threshold: float) -> _Node:
+    """The outermost element around ``best`` where dense siblings or headings join it; the other siblings are skipped."""
+    node = best
+    while node.parent is not None:
+        for other in node.parent.children:
+            if isinstance(other, str) or other is node or other.skipped or other.tag in _INLINE or not other.chars:
+                continue
+            if other.density >= threshold or other.tag in _HEADINGS:
+                best = node.parent
+            else:
+                other.skipped = True
+        node = node.parent
+    return best
+
+
 def main_text(html: str) -> str:
     """The article's text: blocks in page order, joined by one space; empty if there is none."""
     tree = _Tree()
@@ -224,13 +241,13 @@ def main_text(html: str) -> str:
     nodes = _measure(tree.root)
     best = max(nodes, key=lambda n: n.total)
     # An article or main element that holds the densest part is taken whole, heading and all.
-    node, threshold = best, best.density
+    node, threshold, marked = best, best.density, False
     while node is not None:
         if node.tag in ("article", "main"):
-            best = node
+            best, marked = node, True
         threshold = min(threshold, node.density)
         node = node.parent
-    return " ".join(_blocks(best, threshold))
+    return " ".join(_blocks(best if marked else _widened(best, threshold), threshold))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

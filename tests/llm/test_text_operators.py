@@ -151,6 +151,14 @@ def test_main_text_of_pages():
 PARAGRAPHS = [f"Part {i} says " + "some plain words " * 17 + "here." for i in range(10)]
 
 
+def test_main_text_in_sibling_containers():
+    first, second = ("<div>" + "".join(f"<p>{p}</p>" for p in half) + "</div>" for half in (PARAGRAPHS[:5], PARAGRAPHS[5:]))
+    links = "<div>" + "".join(f"<a href='/{i}'>Page {i}</a> " for i in range(40)) + "</div>"
+    whole = " ".join(PARAGRAPHS)
+    assert html_text.main_text(f"<body>{links}<div>{first}{second}</div></body>") == whole
+    assert html_text.main_text(f"<body>{links}<h1>Heading</h1>{first}{second}</body>") == "Heading " + whole
+
+
 def test_main_text_after_unclosed_skipped_elements():
     text = "".join(f"<p>{p}" for p in PARAGRAPHS)
     assert html_text.main_text(f'<body><article><p class="notice">Old{text}</article>') == " ".join(PARAGRAPHS)
