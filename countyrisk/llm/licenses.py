@@ -22,10 +22,19 @@ SENTENCES = {
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software .*",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies .*",
     "as-is": r"the software is provided as is without warranty of any kind .*",
-    "apache": r"(?:this \w+ is )?licensed under the apache license version {v}(?: the license)?",
+    "apache": r"(?:this \w+ is licensed|licensed|.* licenses this file to you) under the apache license version {v}(?: the license)?(?: you may not use .*)?",
     "apache-compliance": r"you may not use this file except in compliance with the license",
     "gpl": r"this \w+ is licensed under the gnu general public license version {v}(?: or later)?",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license .*",
+    "gpl-free": r"(?:this|.*) (?:\w+ )?is free software you can redistribute it and or modify it under the terms of the gnu general public license(?:.*? version {v}\b.*| .*)",
+    "lgpl-free": r"(?:this|.*) (?:\w+ )?is free software you can redistribute it and or modify it under the terms of the gnu (?:lesser|library) general public license(?:.*? version {v}\b.*| .*)",
+    "agpl-free": r"(?:this|.*) (?:\w+ )?is free software you can redistribute it and or modify it under the terms of the gnu affero general public license(?:.*? version {v}\b.*| .*)",
+    "agpl": r"this \w+ is licensed under the gnu affero general public license version {v}(?: or later)?",
+    "mpl": r"this source code form is subject to the terms of the mozilla public license v(?:ersion)? {v}",
+    "isc-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted provided .*",
+    "0bsd-grant": r"permission to use copy modify and(?: or)? distribute this software for any purpose with or without fee is hereby granted",
+    "epl": r"this program and the accompanying materials are made available under the terms of the eclipse public license v?(?:ersion )?{v}.*",
+    "boost": r"distributed under the boost software license version {v}",
+    "unlicense": r"this is free and unencumbered software released into the public domain",
     "lgpl": r"this \w+ is licensed under the gnu lesser general public license version {v}(?: or later)?",
     "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted .*",
     "cc": r"(?:this \w+ is )?licensed under (?:a )?(?:cc|creative commons) (?P<terms>by(?: (?:nc|nd|sa))*|attribution(?: \w+)*) {v}(?: \w+)?(?: license)?",
@@ -42,6 +51,15 @@ RULES = (
     ("LGPL", ("lgpl",)),
     ("GPL", ("gpl",)),
     ("GPL", ("gpl-free",)),
+    ("LGPL", ("lgpl-free",)),
+    ("AGPL", ("agpl",)),
+    ("AGPL", ("agpl-free",)),
+    ("MPL", ("mpl",)),
+    ("ISC", ("isc-grant",)),
+    ("0BSD", ("0bsd-grant",)),
+    ("EPL", ("epl",)),
+    ("BSL", ("boost",)),
+    ("Unlicense", ("unlicense",)),
     ("BSD", ("bsd-grant",)),
     ("CC", ("cc",)),
     ("CC0", ("cc0",)),
@@ -53,28 +71,43 @@ _VERSION = r"(?P<version>\d+(?: \d+)*)"
 _KNOWN = [(name, re.compile(pattern.replace("{v}", _VERSION))) for name, pattern in SENTENCES.items()]
 #: Every known sentence holds one of these.
 _HINT = re.compile(r"licen[cs]|permi(?:ssion|tted)|provided .{0,3}as is|copyright notice|public domain|free software|rights reserved", re.I)
-#: A sentence ends at a line's end that closes a paragraph, or at a mark before white space.
-_SENTENCE = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|\n(?!\s*(?:\n|[A-Z0-9]|$)))+")
+#: A part ends at a line's end before a capital or a blank line, or at a mark before white space, but not within "v. 2.0".
+_PART = re.compile(r"(?:[^.!?\n]|[.!?](?!\s|$)|(?<=\bv)\.(?=\s+\d)|\n(?!\s*(?:\n|[A-Z0-9]|$)))+")
+#: A sentence may be wrapped before capitals so many times.
+_MOST_PARTS = 6
 _WORDS = re.compile(r"[^\W_]+")
 
 
+def _known_sentence(sentence: str) -> tuple[str, str] | None:
+    """Identifier of a known sentence and what it adds to the name (terms, version)."""
+    plain = " ".join(_WORDS.findall(sentence.lower()))
+    for name, pattern in _KNOWN:
+        if k := pattern.fullmatch(plain):
+            parts = k.groupdict()
+            terms = (parts.get("terms") or "").upper().replace(" ", "-")
+            version = (parts.get("version") or "").replace(" ", ".")
+            return name, "-".join(p for p in (terms, version) if p)
+    return None
+
+
 def sentence_ids(text: str) -> list[tuple[str, str, int, int]]:
     """Known sentences in order: identifier, what it adds to the name (terms, version), start and end."""
     found = []
     if not _HINT.search(text):
         return found
-    for m in _SENTENCE.finditer(text):
-        if not _HINT.search(m[0]):
-            continue
-        plain = " ".join(_WORDS.findall(m[0].lower()))
-        for name, pattern in _KNOWN:
-            if k := pattern.fullmatch(plain):
-                parts = k.groupdict()
-                terms = (parts.get("terms") or "").upper().replace(" ", "-")
-                version = (parts.get("version") or "").replace(" ", ".")
-                start = m.start() + len(m[0]) - len(m[0].lstrip())
-                found.append((name, "-".join(p for p in (terms, version) if p), start, m.start() + len(m[0].rstrip())))
+    parts, at = [m.span() for m in _PART.finditer(text)], 0
+    while at < len(parts):
+        start, after = parts[at][0], at + 1
+        for last in range(at, min(at + _MOST_PARTS, len(parts))):
+            # Only a single line end may lie between the parts of one sentence, and each has words.
+            if (last > at and text[parts[last - 1][1] : parts[last][0]] != "\n") or not _WORDS.search(text, *parts[last]):
+                break
+            sentence = text[start : parts[last][1]]
+            if _HINT.search(sentence) and (known := _known_sentence(sentence)):
+                found.append((*known, start + len(sentence) - len(sentence.lstrip()), start + len(sentence.rstrip())))
+                after = last + 1
                 break
+        at = after
     return found
 
 

@@ -126,6 +126,21 @@ def test_license_sequences():
     assert [text[x["start"] : x["end"]] for x in licenses.recognise(text)] == ["All rights reserved"]
 
 
+@pytest.mark.parametrize(
+    "name, notice",
+    [
+        ("Apache-2.0", 'Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except in compliance with the License.\nYou may obtain a copy of the License at'),
+        ("Apache-2.0", "This file is licensed under the\nApache License, Version 2.0."),
+        ("LGPL-2.1", "This library is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation; either\nversion 2.1 of the License, or (at your option) any later version."),
+        ("AGPL-3", "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as published\nby the Free Software Foundation, either version 3 of the License, or later."),
+        ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the MPL was not distributed with this file,"),
+        ("ISC", "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+    ],
+)
+def test_standard_license_notices(name, notice):
+    assert [x["license"] for x in licenses.recognise(f"Some code.\n\n{notice}\n\nMore.")] == [name]
+
+
 def test_license_scan_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (None, "Licensed under the Apache License, Version 2.0.", "c"), (4, "word " * 200_000, "d")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, found string")).collect()
