@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyrisk.llm import byte_bpe, html_text, language, licenses, line_dedup, metric_search, packing, quality, shingle_join, word_tokens
+from countyrisk.llm import byte_bpe, html_text, language, licenses, line_dedup, metric_search, packing, quality, shingle_join, token_alignment, word_tokens
 from countyrisk.llm.exact_dedup import DigestIndex, deduplicate
 from countyrisk.llm.stored import read_table
 from countyrisk.session import new_run_dir
@@ -102,3 +102,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """Every document without the passages that an earlier one holds."""
     found = line_dedup.remove_repeated_passages(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "text", F.length("text").cast("long").alias("n_chars"), "lines_removed")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two vocabularies line up in every document."""
+    ranks = byte_bpe.read_ranks(_vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
+    model = token_alignment.read_model(_vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
+    return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), ranks, model)[0]
