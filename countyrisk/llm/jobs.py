@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyrisk.llm import byte_bpe, html_text, language, licenses, line_dedup, metric_search, packing, quality, shingle_join, token_alignment, word_tokens
+from countyrisk.llm import byte_bpe, html_text, language, licenses, line_dedup, metric_search, odd_sketches, packing, quality, shingle_join, token_alignment, word_tokens
 from countyrisk.llm.exact_dedup import DigestIndex, deduplicate
 from countyrisk.llm.stored import read_table
 from countyrisk.session import new_run_dir
@@ -109,3 +109,8 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     ranks = byte_bpe.read_ranks(_vocabulary_file("byte_bpe_50k.tiktoken", tokenizer_dir))
     model = token_alignment.read_model(_vocabulary_file("piece_bpe_32k.model", tokenizer_dir))
     return token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), ranks, model)[0]
+
+
+def sketched_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Components of documents that share at least 80 % of their word pairs, and which documents stay."""
+    return odd_sketches.near_duplicates(read_table(spark, tables_dir, "documents"), width=2, percent=80)

@@ -3,10 +3,11 @@
 The join is exact. Documents with the same shingles count once. Two sets can be
 similar only if they share a slice of shingles (see ``Slices``). Sets that share many
 are partitioned into groups of bounded size, and each group's union of
-shingles is its row of the token-group matrix. A set visits the groups with which
-it shares enough slices. It overlaps a member at most as much as the union, so a
-group is opened for a set only if that bound reaches the threshold. An opened group yields
-the links that join parts not joined before, never all pairs.
+shingles is its row of the token-group matrix. A set visits its group's leader, then the
+groups of sets that it shares enough slices with and isn't joined with yet. It overlaps
+a member at most as much as the union, so a group is opened for a set only if that
+bound reaches the threshold. An opened group yields the links that join parts not joined
+before, never all pairs.
 """
 
 from __future__ import annotations
@@ -18,27 +19,34 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countyrisk.llm.components import connected_components
+from countyrisk.llm.families import linked_families, shared_keys
 from countyrisk.llm.shingles import Slices, set_digest, shingle_set
 from countyrisk.llm.stored import stored
 
-GROUP_SIZE = 256
-BLOCK_SIZE = 1024
+#: Sets whose keys a task remembers to have given.
+MOST_REMEMBERED = 1_000_000
 
 
 def _summaries(percent: int, width: int):
     def summaries(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slices = Slices(percent)
+        slices, keyed = Slices(percent), set()
         for part in parts:
             for i in range(0, len(part), 500):
                 own = part.iloc[i : i + 500]
                 sets = [shingle_set(t or "", width) for t in own["text"]]
-                keys = [slices.keys(s) if len(s) else (None, None) for s in sets]
+                nodes = [set_digest(s) if len(s) else None for s in sets]
+                keys = []
+                for node, tokens in zip(nodes, sets):
+                    # Copies need keys once; a task may give them again after very many sets.
+                    keys.append((None, None) if node is None or node in keyed else slices.keys(tokens))
+                    keyed.add(node)
+                if len(keyed) > MOST_REMEMBERED:
+                    keyed.clear()
                 yield pd.DataFrame(
                     {
                         "id": own["id"].to_numpy(),
                         "n_shingles": [len(s) for s in sets],
-                        "node": pd.array([set_digest(s) if len(s) else None for s in sets], "Int64"),
+                        "node": pd.array(nodes, "Int64"),
                         "least": pd.array([least for _, least in keys], "Int64"),
                         "keys": [k if k is None else k.astype(np.int64) for k, _ in keys],
                     }
@@ -47,42 +55,21 @@ def _summaries(percent: int, width: int):
     return summaries
 
 
-def _shared_keys(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes under each key that several have, and the first of them; rows come in order of key and node.
-
-    A partition's first and last key are always passed on, since their other
-    nodes may lie in the next partition.
-    """
-    edges, key, first = [], np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for part in parts:
-        if not len(part):
-            continue
-        # The last key so far goes on with its first node.
-        key = np.concatenate([key[-1:], part["key"].to_numpy(np.int64)])
-        node = np.concatenate([first[-1:], part["node"].to_numpy(np.int64)])
-        run = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-        first = np.repeat(node[run], np.diff(np.append(run, len(key))))
-        edges = edges or [(key[0], first[0], first[0])]
-        others = pd.DataFrame({"key": key, "node": node, "first": first})[first != node].drop_duplicates()
-        yield pd.concat([others, others.assign(node=others["first"]).drop_duplicates()])
-    if edges:
-        yield pd.DataFrame([*edges, (key[-1], first[-1], first[-1])], columns=["key", "node", "first"])
-
-
 def find_links(
-    visitors: list[np.ndarray], members: list[np.ndarray], nodes: np.ndarray, percent: int
+    visitors: list[np.ndarray], members: list[np.ndarray], nodes: np.ndarray, percent: int, labels: np.ndarray | None = None
 ) -> list[tuple[int, int]]:
     """Links between visiting sets and a group's members that join parts not joined before.
 
-    ``nodes`` names the visitors, then the members. A visitor's overlap with the
-    union of the group bounds its overlap with each member.
+    ``nodes`` names the visitors, then the members; equal ``labels`` mark those that are
+    joined already. A visitor's overlap with the union of the group bounds its overlap with
+    each member.
     """
     if not visitors or not members:
         return []
     sizes = np.array([len(m) for m in members])
     union, column = np.unique(np.concatenate(members), return_inverse=True)
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    part = np.unique(nodes, return_inverse=True)[1]
+    part = np.unique(nodes if labels is None else labels, return_inverse=True)[1]
     found, marked = [], np.zeros(len(union), np.int64)
     for q, tokens in enumerate(visitors):
         at = np.searchsorted(union, tokens)
@@ -102,18 +89,37 @@ def find_links(
 
 def _open_groups(percent: int, width: int):
     def open_groups(part: pd.DataFrame) -> pd.DataFrame:
-        visitors, members, names = [], [], ([], [])
-        for node, member, text in zip(part["node"], part["member"], part["text"]):
+        sets, names, labels = ([], []), ([], []), ([], [])
+        for node, label, member, text in zip(part["node"], part["label"], part["member"], part["text"]):
             tokens = shingle_set(text or "", width)
             # Another text under a repeated id isn't the one meant.
             if len(tokens) and set_digest(tokens) == node:
-                (members if member else visitors).append(tokens)
-                names[member].append(node)
-        return pd.DataFrame(find_links(visitors, members, np.array([*names[0], *names[1]]), percent), columns=["a", "b"])
+                for known, value in ((sets, tokens), (names, node), (labels, label)):
+                    known[member].append(value)
+        found = find_links(*sets, np.array([*names[0], *names[1]]), percent, np.array([*labels[0], *labels[1]]))
+        return pd.DataFrame(found, columns=["a", "b"])
 
     return open_groups
 
 
+def label_documents(summary: DataFrame, roots: DataFrame, id_col: str) -> DataFrame:
+    """Each document with its number of shingles and the smallest id of its component.
+
+    ``summary`` holds ``id``, ``n_shingles`` and ``node``, ``roots`` the ``component`` of linked nodes.
+    """
+    labelled = stored(
+        summary.select("id", "n_shingles", "node")
+        .join(roots.select("node", "component"), "node", "left")
+        .select("id", "n_shingles", F.coalesce("component", "node").alias("label")),
+        "labelled-documents",
+    )
+    # Both sides come from files, so adaptive execution can split a component that very many documents share.
+    smallest = stored(labelled.where("label IS NOT NULL AND id IS NOT NULL").groupBy("label").agg(F.min("id").alias("component_id")), "component-ids")
+    return labelled.join(smallest, "label", "left").select(
+        F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
+    )
+
+
 def similar_documents(
     documents: DataFrame, width: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -131,51 +137,7 @@ def similar_documents(
     summary = stored(
         source.mapInPandas(_summaries(percent, width), f"id {id_type}, n_shingles long, node long, least long, keys array<long>"), "shingle-summaries"
     )
-    spark = documents.sparkSession
-
-    # Range partitioning by key and node spreads a key that very many sets hold over several tasks.
-    keyed = summary.where("node IS NOT NULL").select(F.explode("keys").alias("key"), "node")
-    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    shared = stored(
-        keyed.repartitionByRange(n, "key", "node")
-        .sortWithinPartitions("key", "node")
-        .mapInPandas(_shared_keys, "key long, node long, first long"),
-        "shared-slices",
-    )
-    # Near copies share most slices. So they mostly agree on the smallest of the first nodes, looked
-    # up again through the nodes they share slices with: that is their group.
-    nearest = shared.join(shared.groupBy("node").agg(F.min("first").alias("leader")), "node").groupBy("key").agg(F.min("leader").alias("leader"))
-    leaders = stored(shared.join(nearest, "key").groupBy("node").agg(F.min("leader").alias("leader")), "leaders")
-    parts = leaders.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
-    groups = leaders.join(parts, "leader").select("node", F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("group"))
+    shared = shared_keys(summary.where("keys IS NOT NULL").select(F.explode("keys").alias("key"), "node"))
     # One document stands for each distinct set.
     sets = summary.where("node IS NOT NULL").groupBy("node").agg(F.min("id").alias("id"), F.min("least").alias("least"))
-    members = stored(sets.join(groups, "node"), "group-members")
-
-    # A set visits the groups with which it shares as many slices as it would with a similar set.
-    slices = shared.select("key", "node").distinct()
-    held = stored(slices.join(members.select("node", "group"), "node").select("key", "group").distinct(), "slices-of-groups")
-    visits = slices.join(held, "key").groupBy("node", "group").count().join(members.select("node", "id", "least"), "node")
-    visits = stored(visits.where("count >= least").select("id", "node", "group"), "visits")
-    blocks = visits.groupBy("group").agg(F.ceil(F.count("*") / BLOCK_SIZE).cast("int").alias("blocks"))
-    visitors = visits.join(blocks, "group").select("id", "node", "group", F.pmod(F.xxhash64("node"), "blocks").cast("int").alias("block"), F.lit(0).alias("member"))
-    residents = members.join(blocks, "group").select("id", "node", "group", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.lit(1).alias("member"))
-    # Texts move rather than their shingles, which take more room.
-    links = (
-        source.join(visitors.union(residents), "id")
-        .groupBy("group", "block")
-        .applyInPandas(_open_groups(percent, width), "a long, b long")
-    )
-    roots = connected_components(links)
-
-    labelled = stored(
-        summary.drop("keys", "least")
-        .join(roots.withColumnRenamed("component", "root"), summary["node"] == roots["node"], "left")
-        .select("id", "n_shingles", F.coalesce("root", summary["node"]).alias("label")),
-        "labelled-documents",
-    )
-    # Both sides come from files, so adaptive execution can split a component that very many documents share.
-    smallest = stored(labelled.where("label IS NOT NULL AND id IS NOT NULL").groupBy("label").agg(F.min("id").alias("component_id")), "component-ids")
-    return labelled.join(smallest, "label", "left").select(
-        F.col("id").alias(id_col), "n_shingles", F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id")
-    )
+    return label_documents(summary, linked_families(source, sets, shared, _open_groups(percent, width)), id_col)

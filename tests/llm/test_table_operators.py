@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from countyrisk.llm import jobs, line_dedup, metric_search, packing, reference_sql, shingle_join
+from countyrisk.llm import families, jobs, line_dedup, metric_search, packing, reference_sql, shingle_join
 from countyrisk.llm.components import connected_components
 from countyrisk.llm.exact_dedup import DigestIndex, deduplicate
 from countyrisk.llm.shingles import Slices, shingle_set
@@ -111,8 +111,8 @@ def _components(rows: list[tuple], width: int, percent: int) -> dict:
 @pytest.mark.parametrize("width, percent", [(4, 85), (5, 80)])
 def test_similar_documents_equal_brute_force(spark, monkeypatch, width, percent):
     # Small groups, so that families span several of them.
-    monkeypatch.setattr(shingle_join, "GROUP_SIZE", 8)
-    monkeypatch.setattr(shingle_join, "BLOCK_SIZE", 16)
+    monkeypatch.setattr(families, "GROUP_SIZE", 8)
+    monkeypatch.setattr(families, "BLOCK_SIZE", 16)
     draw = random.Random(width)
     rows = [(0, None), (1, ""), (2, "Two words"), (3, "two  WORDS"), (4, " \t ")]
     for _ in range(6):
@@ -177,8 +177,11 @@ def test_packing_fills_sequences(spark, lengths):
     pieces = spark.createDataFrame([(i, 0, n, "x") for i, n in enumerate(lengths)], "doc_id long, piece int, length long, row string")
     packed = packing.pack(pieces, capacity=100).toPandas()
     assert sorted(packed["doc_id"]) == list(range(len(lengths)))
-    alone = sum(n > 50 for n in lengths)
-    assert _check_packing(packed, 100) <= max(alone, 1.03 * sum(lengths) / 100 + 1)
+    # Two pieces of over a half never share a sequence; what fits beside none of them needs room of its own.
+    large = [n for n in lengths if n > 50]
+    beside = sum(100 - n for n in large if 100 - n >= min(lengths))
+    needed = len(large) + max(0, sum(n for n in lengths if n <= 50) - beside) / (100 // min(lengths, default=1) * min(lengths, default=1))
+    assert _check_packing(packed, 100) <= 1.03 * needed + 1
 
 
 def test_packed_documents(spark, tables_sf001):
