@@ -107,7 +107,8 @@ def linked_families(
     slices = stored(slices.join(apart, "key"), "keys-still-apart")
     if slices.isEmpty():
         return parts
-    held = slices.select("key", "group", F.struct("size", "label").alias("larger")).distinct()
+    # The largest part in a group stands for all: a set of any smaller one has to visit it.
+    held = slices.groupBy("key", "group").agg(F.max(F.struct("size", "label")).alias("larger"))
     visits = slices.select("key", "node", F.struct("size", "label").alias("own")).join(held, "key").where("own < larger")
     visits = visits.groupBy("node", "group").agg(F.count("*").alias("keys"))
     visits = stored(visits.join(members.drop("group"), "node").where("keys >= least").select(members.columns), "visits")
