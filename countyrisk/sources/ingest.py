@@ -9,7 +9,9 @@ raw stream, so stream and batch results agree.
 
 from __future__ import annotations
 
+import csv
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,9 +34,6 @@ CSV_OPTIONS = {
 # Column where the CSV reader keeps a line whose field count does not match.
 MALFORMED_LINE = "_malformed_line"
 
-# Fields read of a line whose columns are found by its file's own header.
-MOST_COLUMNS = 64
-
 
 def _typed(text: Column, data_type: T.DataType) -> tuple[Column, Column]:
     """The typed value of a text field and whether the text misfits the type."""
@@ -110,39 +109,42 @@ def text_schema(columns: list[str], keep_malformed: bool = False) -> T.StructTyp
     return T.StructType(fields)
 
 
-def csv_cells_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of the lines of newly landed CSV files, header lines included, as arrays of text ``cells``.
-
-    For feeds whose columns differ from file to file. The first ``MOST_COLUMNS``
-    fields of a line are read.
-    """
-    names = [f"_c{i}" for i in range(MOST_COLUMNS)]
-    reader = spark.readStream.schema(text_schema(names)).options(**CSV_OPTIONS | {"header": "false"}).option("recursiveFileLookup", "true")
+def landed_files_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of the ``path`` of each newly landed file; the files themselves aren't read."""
+    reader = spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary")
+    reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.csv(path)
+    return reader.load(path).where("length > 0").select("path")
+
+
+def _literal_path(path: str) -> str:
+    """The path as a pattern that only it matches."""
+    return re.sub(r"([\\{}\[\]*?])", r"\\\1", path)
 
 
-def fields_by_header(lines: DataFrame, accepted: dict[str, list[str]], needed: list[str]) -> DataFrame:
-    """Fields of CSV lines, found by the header of each line's own file.
+def files_by_header(spark: SparkSession, files: list[str]) -> dict[tuple[str, ...], list[str]]:
+    """CSV files grouped by the column names in their first line.
 
-    ``lines`` holds ``cells`` and ``source_file``. ``accepted`` lists a field's
-    column names, the first listed one winning; the field takes the first name and is
-    NULL in files without such a column. A header is a line with a name for each
-    of the ``needed`` fields; files without one have no usable lines and give none.
+    Only a file's first block is scanned, and a task keeps one line of it.
     """
-    is_header = F.lit(True)
-    for field in needed:
-        is_header &= F.coalesce(F.arrays_overlap("cells", F.array(*map(F.lit, accepted[field]))), F.lit(False))
-    places = [
-        F.coalesce(*(F.nullif(F.array_position("cells", name), F.lit(0)) for name in names)).alias(f"at_{field}")
-        for field, names in accepted.items()
-    ]
-    headers = lines.where(is_header).dropDuplicates(["source_file"]).select("source_file", *places)
-    # One row per file of a micro-batch, and those are limited.
-    found = lines.where(~is_header).join(F.broadcast(headers), "source_file")
-    values = [F.get("cells", (F.col(f"at_{field}") - 1).cast("int")).alias(names[0]) for field, names in accepted.items()]
-    return found.select(*values, *(c for c in lines.columns if c != "cells"))
+    if not files:
+        return {}
+    lines = spark.read.option("recursiveFileLookup", "true").text([_literal_path(f) for f in files])
+    lines = lines.where("_metadata.file_block_start = 0").select(F.col("_metadata.file_path").alias("file"), "value")
+    first = lines.withColumn("place", F.monotonically_increasing_id()).groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    found: dict[tuple[str, ...], list[str]] = {}
+    for file, header in first.collect():
+        names = tuple(next(csv.reader([header.removeprefix("\ufeff")]), []))
+        found.setdefault(names, []).append(unquote(file))
+    return found
+
+
+def csv_files_by_header(spark: SparkSession, header: tuple[str, ...], files: list[str]) -> DataFrame:
+    """All fields of CSV files with the same header as text; of a repeated column name the first counts."""
+    names = [name if name and name not in header[:i] else f"_unnamed_{i}" for i, name in enumerate(header)]
+    reader = spark.read.schema(text_schema(names)).options(**CSV_OPTIONS).option("recursiveFileLookup", "true")
+    return reader.csv([_literal_path(f) for f in files])
 
 
 def csv_text_stream(

@@ -6,7 +6,7 @@ that arrived since the previous one and then stops:
 
 1. raw outage files -> raw table (declared schema, rescued text, lineage);
 2. raw table -> cleaned outage readings;
-3. raw per-utility files -> cleaned utility readings (columns by each file's header);
+3. raw per-utility files -> cleaned utility readings (files grouped by their header);
 4. both cleaned tables -> county-day table, through ``foreachBatch``.
 
 County-days cannot be appended: a late line revises a day that is already
@@ -21,13 +21,16 @@ table is rewritten with a dynamic partition overwrite, keeping its
 untouched dates. Replaying a batch after a failure recomputes the same
 dates from the same or newer cleaned rows, so results never double-count,
 whatever the lateness of the input.
+
+The raw and cleaned tables hold a folder per micro-batch, which appears complete or
+not at all. A repeated micro-batch finds its folder and leaves it, so the streams that
+read the table never see a row twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,20 +43,20 @@ from countyrisk.schema import (
     CLEAN_SCHEMA,
     COUNTY_DAY_COLUMNS,
     COUNTY_DAY_SCHEMA,
-    FIELD_ALIASES,
     MAJOR_OUTAGE_THRESHOLD,
     RAW_OUTAGE_SCHEMA,
     RESCUE_COLUMN,
 )
 from countyrisk.functions.calendar import month_start
 from countyrisk.session import use_utc
-from countyrisk.sources.ingest import bronze_rows, csv_cells_stream, csv_text_stream, fields_by_header, with_lineage
-from countyrisk.sources.sinks import append_stream, overwrite_partitions
+from countyrisk.sources.ingest import bronze_rows, csv_files_by_header, csv_text_stream, files_by_header, landed_files_stream, with_lineage
+from countyrisk.sources.sinks import overwrite_partitions
 
 CLEAN_STORED_SCHEMA = T.StructType([*CLEAN_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)])
 
-# The per-utility table keeps the rows of each micro-batch apart.
-PROVIDER_STORED_SCHEMA = T.StructType([*CLEAN_STORED_SCHEMA.fields, T.StructField("load_batch", T.LongType(), True)])
+# Streams name all folder levels of a table.
+LOAD_BATCH = T.StructField("load_batch", T.LongType(), True)
+CLEAN_STREAM_SCHEMA = T.StructType([*CLEAN_STORED_SCHEMA.fields, LOAD_BATCH])
 
 COUNTY_DAY_STORED_SCHEMA = T.StructType(
     [*COUNTY_DAY_SCHEMA.fields, T.StructField("event_month", T.DateType(), True)]
@@ -117,6 +120,14 @@ class PipelinePaths:
     def outage_episodes(self) -> str:
         return f"{self.warehouse}/tables/outage_episodes"
 
+    @property
+    def withdrawn(self) -> str:
+        return f"{self.warehouse}/tables/_withdrawn_files"
+
+    @property
+    def staging(self) -> str:
+        return f"{self.warehouse}/staging"
+
     def checkpoint(self, name: str) -> str:
         return f"{self.warehouse}/checkpoints/{name}"
 
@@ -129,13 +140,52 @@ def run_available(query) -> int:
     return sum(int(p.get("numInputRows", 0)) for p in query.recentProgress)
 
 
+def append_batch(rows: DataFrame, batch_id: int, table: str, staging: str, partition_by: list[str]) -> None:
+    """Add a micro-batch to a table as one folder, unless an earlier attempt has done so."""
+    spark, folder = rows.sparkSession, f"{table}/load_batch={batch_id}"
+    if table_exists(spark, folder):
+        return
+    staged = f"{staging}/{table.rpartition('/')[2]}"
+    writer = (rows.hint("rebalance", *partition_by) if partition_by else rows).write.mode("overwrite")
+    writer.partitionBy(*partition_by).parquet(staged)
+    fs, source = _fs_path(spark, staged)
+    if not fs.rename(source, _fs_path(spark, folder)[1]):
+        raise OSError(f"could not move {staged} to {folder}")
+
+
+def append_batches(stream: DataFrame, paths: PipelinePaths, table: str, name: str, partition_by: list[str], step=None) -> int:
+    """Run an available-now query that adds each micro-batch to ``table``; returns rows read.
+
+    ``step`` turns a micro-batch into the rows to add.
+    """
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_batch(step(batch) if step else batch, batch_id, table, paths.staging, partition_by)
+
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", paths.checkpoint(name))
+    return run_available(writer.trigger(availableNow=True).start())
+
+
+def _without_withdrawn(spark: SparkSession, paths: PipelinePaths, lines: DataFrame) -> DataFrame:
+    """Lines of files that have not been withdrawn."""
+    files = withdrawn_files(spark, paths)
+    return lines.where(~F.col("source_file").isin(files)) if files else lines
+
+
+def withdrawn_files(spark: SparkSession, paths: PipelinePaths) -> list[str]:
+    """Source files that were withdrawn from this installation."""
+    if not table_exists(spark, paths.withdrawn):
+        return []
+    return sorted(r[0] for r in spark.read.schema("source_file string").json(paths.withdrawn).distinct().collect() if r[0])
+
+
 def ingest_raw_outages(spark: SparkSession, paths: PipelinePaths, max_files_per_trigger: int | None = 1000) -> int:
     """Append newly landed outage files to the raw table; returns lines read."""
     use_utc(spark)
     names = [f.name for f in RAW_OUTAGE_SCHEMA.fields]
     raw = csv_text_stream(spark, paths.outage_source, names, max_files_per_trigger, keep_malformed=True)
     bronze = bronze_rows(raw, RAW_OUTAGE_SCHEMA, paths.landing_root).select(*BRONZE_COLUMNS)
-    return run_available(append_stream(bronze, paths.bronze, paths.checkpoint("bronze_outages")))
+    return append_batches(_without_withdrawn(spark, paths, bronze), paths, paths.bronze, "bronze_outages", [])
 
 
 def read_bronze(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
@@ -145,41 +195,30 @@ def read_bronze(spark: SparkSession, paths: PipelinePaths) -> DataFrame:
 def clean_outage_stream(spark: SparkSession, paths: PipelinePaths) -> int:
     """Append cleaned rows for the raw-table rows added since the last run."""
     use_utc(spark)
-    bronze = spark.readStream.schema(BRONZE_SCHEMA).parquet(paths.bronze)
-    cleaned = with_month(clean_readings(bronze))
-    return run_available(
-        append_stream(cleaned, paths.silver_outages, paths.checkpoint("silver_outages"), ["event_month"])
-    )
+    bronze = spark.readStream.schema(T.StructType([*BRONZE_SCHEMA.fields, LOAD_BATCH])).parquet(paths.bronze)
+    return append_batches(with_month(clean_readings(bronze)), paths, paths.silver_outages, "silver_outages", ["event_month"])
 
 
 def clean_provider_stream(spark: SparkSession, paths: PipelinePaths, max_files_per_trigger: int = 1000) -> int:
-    """Append cleaned rows of newly landed per-utility files.
+    """Append cleaned rows of newly landed per-utility files; returns files read.
 
-    Utilities name and order their columns differently, so each file's fields are
-    found by its own header. A micro-batch has a folder of its own in the table, which
-    a repeated batch replaces: a restart neither loses nor repeats a line.
+    Utilities name and order their columns differently. The files of a micro-batch
+    are grouped by their header, and each group is read with its own columns.
     """
     use_utc(spark)
-    lines = with_lineage(csv_cells_stream(spark, paths.provider_source, max_files_per_trigger), paths.landing_root)
-    cells = F.array(*(c for c in lines.columns if c.startswith("_c"))).alias("cells")
 
-    def append(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            fields = fields_by_header(batch, FIELD_ALIASES, ["state", "county", "timestamp"])
-            cleaned = with_month(clean_readings(fields))
-            writer = cleaned.hint("rebalance", "event_month").write.mode("overwrite").partitionBy("event_month")
-            writer.parquet(f"{paths.silver_provider}/load_batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return run_available(
-        lines.select(cells, "source_file", "processing_time")
-        .writeStream.foreachBatch(append)
-        .option("checkpointLocation", paths.checkpoint("silver_provider"))
-        .trigger(availableNow=True)
-        .start()
-    )
+    def clean(batch: DataFrame) -> DataFrame:
+        files = [r[0] for r in batch.collect()]
+        cleaned = batch.sparkSession.createDataFrame([], CLEAN_SCHEMA)
+        for header, same in files_by_header(batch.sparkSession, files).items():
+            lines = csv_files_by_header(batch.sparkSession, header, same)
+            lines = lines.select(*(f"`{c.replace('`', '``')}`" for c in lines.columns if c not in ("source_file", "processing_time")), "_metadata")
+            lines = _without_withdrawn(batch.sparkSession, paths, with_lineage(lines, paths.landing_root))
+            cleaned = cleaned.unionByName(clean_readings(lines))
+        return with_month(cleaned)
+
+    files = landed_files_stream(spark, paths.provider_source, max_files_per_trigger)
+    return append_batches(files, paths, paths.silver_provider, "silver_provider", ["event_month"], clean)
 
 
 def with_month(df: DataFrame) -> DataFrame:
@@ -230,7 +269,7 @@ def recompute_dates(
     """
     if not dates:
         return
-    staged = f"{paths.warehouse}/staging/county_days"
+    staged = f"{paths.staging}/county_days"
     if batch_id is not None and _staged_batch(spark, staged) == batch_id:
         _publish_staged(spark, paths, staged)
         return
@@ -263,10 +302,10 @@ def _publish_staged(spark: SparkSession, paths: PipelinePaths, staged: str) -> N
 
 def cleaned_rows_stream(spark: SparkSession, paths: PipelinePaths, columns: list[str]) -> DataFrame:
     """Columns of the rows added to both cleaned tables, as a stream."""
-    outage = spark.readStream.schema(CLEAN_STORED_SCHEMA).parquet(paths.silver_outages)
-    # A repeated micro-batch of the utility feed replaces its files by new ones with the same rows.
-    files = spark.readStream.schema(PROVIDER_STORED_SCHEMA).option("ignoreMissingFiles", "true")
-    return outage.select(*columns).unionByName(files.parquet(paths.silver_provider).select(*columns))
+    outage, provider = (
+        spark.readStream.schema(CLEAN_STREAM_SCHEMA).parquet(path).select(*columns) for path in (paths.silver_outages, paths.silver_provider)
+    )
+    return outage.unionByName(provider)
 
 
 def update_county_days(spark: SparkSession, paths: PipelinePaths, threshold: int = MAJOR_OUTAGE_THRESHOLD) -> int:
@@ -312,8 +351,7 @@ def ensure_folders(spark: SparkSession, paths: PipelinePaths) -> None:
     before a feed has delivered anything."""
     for path in (paths.bronze, paths.silver_outages, paths.silver_provider):
         fs, p = _fs_path(spark, path)
-        if not fs.exists(p):
-            fs.mkdirs(p)
+        fs.mkdirs(p)
 
 
 def latest_commit(spark: SparkSession, checkpoint: str) -> int:

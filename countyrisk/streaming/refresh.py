@@ -53,16 +53,22 @@ def _write_marker(spark: SparkSession, path: str, state: str) -> None:
     spark.createDataFrame([(state,)], "state string").coalesce(1).write.mode("overwrite").json(path)
 
 
-def _hold_threshold(spark: SparkSession, paths: PipelinePaths, major_threshold: int) -> None:
-    """Refuse a threshold other than the one the stored county-days were flagged with."""
+def _hold_threshold(spark: SparkSession, paths: PipelinePaths, major_threshold: int | None) -> int:
+    """The threshold in force; another one than the stored county-days were flagged with is refused."""
     recorded = _read_marker(spark, _threshold_path(paths))
     if recorded is None:
-        _write_marker(spark, _threshold_path(paths), str(major_threshold))
-    elif recorded != str(major_threshold):
+        recorded = str(major_threshold or MAJOR_OUTAGE_THRESHOLD)
+        _write_marker(spark, _threshold_path(paths), recorded)
+    elif major_threshold is not None and recorded != str(major_threshold):
         raise ValueError(
             f"The stored county-days use a major-outage threshold of {recorded}, not {major_threshold}; "
-            "refresh into a new warehouse folder to change it."
+            "change_major_threshold brings every stored table in line with another one."
         )
+    return int(recorded)
+
+
+def _unfinished_path(paths: PipelinePaths) -> str:
+    return f"{paths.warehouse}/tables/_unfinished_revision"
 
 
 def publish(
@@ -80,36 +86,54 @@ def publish(
     overwrite_table(county_rankings(stored_scores), paths.county_rankings)
 
 
+def publish_if_changed(
+    spark: SparkSession,
+    paths: PipelinePaths,
+    model_uri: str | None,
+    enable_scoring: str | None,
+    high_risk_threshold: str | float | None,
+    revised: bool = False,
+) -> None:
+    """Publish if county-days or settings changed since the last time, or if county-days were ``revised``."""
+    enabled = scoring_enabled(enable_scoring, model_uri)
+    state = "|".join(
+        [
+            str(latest_commit(spark, paths.checkpoint("county_days"))),
+            str(model_uri) if enabled else "disabled",
+            repr(parse_threshold(high_risk_threshold)),
+        ]
+    )
+    if revised or state != _read_marker(spark, _marker_path(paths)):
+        publish(spark, paths, model_uri, enable_scoring, high_risk_threshold)
+        _write_marker(spark, _marker_path(paths), state)
+
+
 def refresh(
     spark: SparkSession,
     paths: PipelinePaths,
     model_uri: str | None = None,
     enable_scoring: str | None = None,
     high_risk_threshold: str | float | None = HIGH_RISK_THRESHOLD,
-    major_threshold: int = MAJOR_OUTAGE_THRESHOLD,
+    major_threshold: int | None = None,
 ) -> DataFrame:
-    """Run every step of one refresh and return the county-day table."""
+    """Run every step of one refresh and return the county-day table.
+
+    The first refresh fixes the major-outage threshold; later ones keep it.
+    """
     use_utc(spark)
     ensure_folders(spark, paths)
-    _hold_threshold(spark, paths, major_threshold)
+    threshold = _hold_threshold(spark, paths, major_threshold)
+    unfinished = _read_marker(spark, _unfinished_path(paths))
+    if unfinished:
+        raise RuntimeError(f"A revision of the stored tables was stopped; run it again first: {unfinished}")
     if has_files(spark, paths.outage_source):
         ingest_raw_outages(spark, paths)
     clean_outage_stream(spark, paths)
     if has_files(spark, paths.provider_source):
         clean_provider_stream(spark, paths)
-    update_county_days(spark, paths, major_threshold)
+    update_county_days(spark, paths, threshold)
 
     if not table_exists(spark, paths.county_days):
         return spark.createDataFrame([], COUNTY_DAY_SCHEMA)
-    enabled = scoring_enabled(enable_scoring, model_uri)
-    state = "|".join(
-        [
-            str(latest_commit(spark, paths.checkpoint("county_days"))),
-            str(model_uri) if enabled else "disabled",
-            repr(parse_threshold(high_risk_threshold)),
-        ]
-    )
-    if state != _read_marker(spark, _marker_path(paths)):
-        publish(spark, paths, model_uri, enable_scoring, high_risk_threshold)
-        _write_marker(spark, _marker_path(paths), state)
+    publish_if_changed(spark, paths, model_uri, enable_scoring, high_risk_threshold)
     return read_county_days(spark, paths)
