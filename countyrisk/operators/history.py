@@ -115,24 +115,26 @@ def next_day_labels(complete_days: DataFrame) -> DataFrame:
     return labelled.where(F.col(TARGET).isNotNull())
 
 
-def training_rows(days: DataFrame) -> DataFrame:
-    """Labelled training rows with all 18 features.
+def training_rows(days: DataFrame, label_date: str | None = None) -> DataFrame:
+    """Labelled training rows with all 18 features, and the label's own date if that column is named.
 
     Features are computed over complete county-days only, so a dropped day
     is never a previous row; unlabelled rows are then dropped and features
     5-18 zero-filled. The history and the label share one window.
     """
     w = county_order()
+    dated = [F.lead("event_date").over(w).alias(label_date)] if label_date else []
     complete = complete_case_days(days)
     featured = complete.select(
         *COUNTY_DAY_KEYS,
         *DAY_MEASURES,
         *history_columns(w),
         F.lead("major_outage").over(w).alias(TARGET),
+        *dated,
     )
     featured = featured.where(F.col(TARGET).isNotNull())
     featured = zero_fill(featured, HISTORY_FEATURES)
-    return featured.select(*COUNTY_DAY_KEYS, *SCORING_FEATURES, TARGET)
+    return featured.select(*COUNTY_DAY_KEYS, *SCORING_FEATURES, TARGET, *([label_date] if label_date else []))
 
 
 def training_set(days: DataFrame, feature_set: str) -> DataFrame:

@@ -181,12 +181,12 @@ def fit_candidates(
     return fitted
 
 
-def candidate_predictions(prepared: PreparedSplit, fitted: list[FittedCandidate]) -> DataFrame:
-    """Held-out predictions of every candidate in one DataFrame."""
+def candidate_predictions(prepared: PreparedSplit, fitted: list[FittedCandidate], keep: tuple[str, ...] = ()) -> DataFrame:
+    """Held-out predictions of every candidate in one DataFrame; ``keep`` names more columns of the rows."""
     test = prepared.test
     parts = []
     for c in fitted:
-        pred = models.predict(c.model, test, [*COUNTY_DAY_KEYS, TARGET])
+        pred = models.predict(c.model, test, [*COUNTY_DAY_KEYS, TARGET, *keep])
         parts.append(
             pred.select(
                 F.lit(c.run_id).alias("run_id"),
@@ -196,6 +196,7 @@ def candidate_predictions(prepared: PreparedSplit, fitted: list[FittedCandidate]
                 TARGET,
                 "risk_probability",
                 "predicted",
+                *keep,
             )
         )
     out = parts[0]
