@@ -102,14 +102,17 @@ def linked_families(
     groups = known.groupBy("leader").agg(F.ceil(F.count("*") / GROUP_SIZE).alias("parts"))
     part = F.xxhash64("leader", F.pmod(F.xxhash64("node"), "parts")).alias("group")
     members = stored(labels.join(sizes, "label").join(groups, "leader").select(*labels.columns, "size", part), "group-members")
-    slices = shared.join(members.select("node", "group", "size", "label"), "node")
+    slices = shared.join(members.select("node", "leader", "size", "label"), "node")
     apart = slices.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low != high").select("key")
     slices = stored(slices.join(apart, "key"), "keys-still-apart")
     if slices.isEmpty():
         return parts
-    # The largest part in a group stands for all: a set of any smaller one has to visit it.
-    held = slices.groupBy("key", "group").agg(F.max(F.struct("size", "label")).alias("larger"))
-    visits = slices.select("key", "node", F.struct("size", "label").alias("own")).join(held, "key").where("own < larger")
-    visits = visits.groupBy("node", "group").agg(F.count("*").alias("keys"))
-    visits = stored(visits.join(members.drop("group"), "node").where("keys >= least").select(members.columns), "visits")
+    # Families first: however many groups a family fills, a key names it once. The largest part in
+    # a family or group stands for all: a set of any smaller one has to visit it.
+    largest, own = F.max(F.struct("size", "label")).alias("larger"), F.struct("size", "label").alias("own")
+    held = slices.groupBy("key", "leader").agg(largest)
+    visits = slices.select("key", "node", own).join(held, "key").where("own < larger").groupBy("node", "leader").agg(F.count("*").alias("keys"))
+    visits = visits.withColumnRenamed("leader", "visited").join(members.drop("group"), "node").where("keys >= least")
+    filled = members.groupBy(F.col("leader").alias("visited"), "group").agg(largest)
+    visits = stored(visits.withColumn("own", own).join(filled, "visited").where("own < larger").select(members.columns), "visits")
     return connected_components(links.union(_compare(source, visits, members, find)))
