@@ -78,6 +78,23 @@ def positive_class_probability(
     return F.when(mask, F.lit(None).cast("double")).otherwise(checked)
 
 
+def stated_class_probability(classes: Column, probabilities: Column) -> Column:
+    """Probability of class 1 from stored model output, or the ``problem`` that rules it out.
+
+    The same rule as ``positive_class_probability`` for rows of different models: ``classes``
+    is an array that names the class of each probability, NULL where a model doesn't state
+    it. Without class 1 the last value counts. No row fails the job.
+    """
+    place = F.coalesce(F.array_position(classes, F.lit(1)), F.lit(0)).cast("int")
+    picked = F.when(place > 0, F.get(probabilities, place - 1)).otherwise(F.get(probabilities, F.size(probabilities) - 1))
+    problem = (
+        F.when(probabilities.isNull() | (F.size(probabilities) < 2), "no binary class probabilities")
+        .when(picked.isNull(), "no value for the class")
+        .when(F.isnan(picked) | (picked < 0) | (picked > 1), "probability outside [0, 1]")
+    )
+    return F.struct(F.when(problem.isNull(), picked).cast("double").alias("probability"), problem.alias("problem"))
+
+
 def incomplete_measures(columns: list[str] = DAY_MEASURES) -> Column:
     """True when any day measure is NULL; such rows are not scored."""
     cond = F.lit(False)

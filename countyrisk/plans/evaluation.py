@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countyrisk.operators import calibration, metrics
-from countyrisk.operators.scoring import flag_high_risk, parse_threshold
+from countyrisk.operators.scoring import flag_high_risk, parse_threshold, stated_class_probability
 from countyrisk.schema import FEATURE_SETS, HIGH_RISK_THRESHOLD, TARGET, TIME_STRATEGY
 from countyrisk.session import new_run_dir, workspace_dir
 from countyrisk.sources import tables
@@ -175,7 +175,7 @@ def export_threshold_tables(sweep: DataFrame, path: str) -> DataFrame:
 def threshold_metrics_export_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Headered CSV threshold tables per feature set and model."""
     sweep = metrics.threshold_sweep(_holdout(spark, tables_dir))
-    path = output_dir or f"{workspace_dir(spark)}/exports/threshold_metrics"
+    path = output_dir or f"{new_run_dir(spark, 'exports')}/threshold_metrics"
     return export_threshold_tables(sweep, path)
 
 
@@ -205,3 +205,10 @@ def calibrated_probabilities_job(spark: SparkSession, tables_dir: str) -> DataFr
     counts = overwrite_table(calibration.score_counts(tables.holdout_predictions(spark, tables_dir)), f"{run_dir}/counts")
     steps = overwrite_table(calibration.fit_calibration(counts), f"{run_dir}/steps")
     return calibration.calibrate(counts, steps)
+
+
+def positive_class_probability_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class 1's probability in every stored model output, or why there is none."""
+    checked = stated_class_probability(F.col("classes"), F.col("probabilities")).alias("checked")
+    rows = tables.model_outputs(spark, tables_dir).select("model_id", "fips_code", "event_date", checked)
+    return rows.select("model_id", "fips_code", "event_date", F.col("checked.probability").alias("positive_class_probability"), "checked.problem")

@@ -1,9 +1,8 @@
-"""Table sinks: full overwrite, per-partition overwrite, stream append, CSV export."""
+"""Table sinks: full overwrite, per-partition overwrite, CSV export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 
 def overwrite_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -36,31 +35,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
     )
 
 
-def append_stream(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    partition_by: list[str] | None = None,
-    query_name: str | None = None,
-) -> StreamingQuery:
-    """Append a stream to a Parquet table, processing everything available.
-
-    The checkpoint records which input has been committed, so a restart
-    neither repeats nor loses rows.
-    """
-    writer = (
-        stream.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-    )
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    if query_name:
-        writer = writer.queryName(query_name)
-    return writer.start(path)
-
-
 def export_csv(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Headered CSV, one folder per value of the partition columns, replacing earlier files."""
     (

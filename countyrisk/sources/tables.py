@@ -15,6 +15,7 @@ OUTAGE_READINGS = "outage_readings"
 PROVIDER_READINGS = "provider_readings"
 COVERAGE_HISTORY = "coverage_history"
 HOLDOUT_PREDICTIONS = "holdout_predictions"
+MODEL_OUTPUTS = "model_outputs"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -45,3 +46,8 @@ def coverage_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored held-out predictions of candidate models."""
     return read_table(spark, tables_dir, HOLDOUT_PREDICTIONS)
+
+
+def model_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class probabilities as saved models returned them, before any check."""
+    return read_table(spark, tables_dir, MODEL_OUTPUTS)

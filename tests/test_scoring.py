@@ -11,6 +11,7 @@ from countyrisk.operators.scoring import (
     positive_class_probability,
     risk_scores,
     scoring_enabled,
+    stated_class_probability,
 )
 from countyrisk.plans.daily import county_days
 from countyrisk.schema import FEATURE_SETS, RISK_SCORE_COLUMNS
@@ -99,3 +100,25 @@ def test_model_without_probabilities_fails(spark, small_tables, scratch):
     assembler_only.fit(features).write().overwrite().save(path)
     with pytest.raises(ValueError, match="no class probabilities"):
         risk_scores(features, path, "true")
+
+
+def test_stored_outputs_give_class_one_or_a_problem(spark):
+    rows = [
+        (1, [0, 1], [0.25, 0.75]),
+        (2, [1, 0], [0.25, 0.75]),
+        (3, [0, 1, 2], [0.5, 0.25, 0.25]),
+        (4, [0, 2], [0.25, 0.75]),
+        (5, None, [0.25, 0.75]),
+        (6, [0, 1], None),
+        (7, [1], [1.0]),
+        (8, [0, 1], [0.0, float("nan")]),
+        (9, [1, 0], [1.5, -0.5]),
+        (10, [0, 2, 1], [0.5, 0.5]),
+    ]
+    outputs = spark.createDataFrame(rows, "id int, classes array<int>, probabilities array<double>")
+    found = outputs.select("id", stated_class_probability(F.col("classes"), F.col("probabilities")).alias("p")).select("id", "p.*")
+    binary, invalid, missing = "no binary class probabilities", "probability outside [0, 1]", "no value for the class"
+    assert sorted(map(tuple, found.collect())) == [
+        (1, 0.75, None), (2, 0.25, None), (3, 0.25, None), (4, 0.75, None), (5, 0.75, None),
+        (6, None, binary), (7, None, binary), (8, None, invalid), (9, None, invalid), (10, None, missing),
+    ]
