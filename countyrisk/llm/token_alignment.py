@@ -38,12 +38,18 @@ class PieceTokenizer:
     def __init__(self, data: bytes):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=data)
         pieces = [(i, self.model.id_to_piece(i)) for i in range(self.model.get_piece_size())]
-        self.tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
-        self.lengths = np.array([len(t) for t in self.tokens])
+        tokens = [bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        self.lengths = np.array([len(t) for t in tokens])
+        self.starts, self.spelling = np.cumsum(self.lengths) - self.lengths, np.frombuffer(b"".join(tokens), np.uint8)
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         return self.model.encode(texts, num_threads=1)
 
+    def spell(self, ids: np.ndarray, ends: np.ndarray) -> bytes:
+        """The tokens' bytes in a row; ``ends`` tells where each token ends there."""
+        lengths = self.lengths[ids]
+        return self.spelling[np.repeat(self.starts[ids] - ends + lengths, lengths) + np.arange(ends[-1])].tobytes()
+
 
 @lru_cache(maxsize=2)
 def load(data: bytes) -> PieceTokenizer:
@@ -93,10 +99,11 @@ def _align(ranks: bytes, model: bytes):
         first, second, groups = byte_bpe.load(ranks), load(model), Groups()
 
         def align_text(text: str, a: np.ndarray, b: list[int]) -> tuple:
-            if not text or b"".join(map(second.tokens.__getitem__, b)) != b" " + text.encode():
+            b = np.array(b, np.int64)
+            ends_b = np.cumsum(second.lengths[b])
+            if not text or second.spell(b, ends_b) != b" " + text.encode():
                 return 0, 0, 0, 0, "", [], [], []
-            b = np.array(b)
-            slices = cut(a, b, np.cumsum(first.lengths[a]), np.cumsum(second.lengths[b]))
+            slices = cut(a, b, np.cumsum(first.lengths[a]), ends_b)
             groups.make_room()
             digest = hashlib.sha256(";".join(map(groups.__getitem__, slices)).encode()).hexdigest()
             links: dict[int, int] = {}
