@@ -45,16 +45,19 @@ def repaired_county_days(readings: DataFrame, threshold: int = MAJOR_OUTAGE_THRE
     return county_day_rollup(with_one_name(readings), threshold)
 
 
+def distinct_reports(readings: DataFrame) -> DataFrame:
+    """Known counts, each report once: readings of one code, time, utility and count are the same report."""
+    known = readings.where(F.col("customers_out").isNotNull())
+    return known.select("fips_code", "event_timestamp", "event_date", "utility", "customers_out").distinct()
+
+
 def state_outage_hours(readings: DataFrame, coverage: DataFrame) -> DataFrame:
     """Customer-hours without power per state and year, and per covered customer.
 
-    A reading stands for a quarter hour. Readings of one code, time, utility and
-    count are the same report and count once. Every row of ``coverage`` returns, with
+    A reading stands for a quarter hour and each report counts once. Every row of ``coverage`` returns, with
     zero hours when no reading falls into its state and year.
     """
-    known = readings.where(F.col("customers_out").isNotNull())
-    reports = known.select("fips_code", "event_timestamp", "event_date", "utility", "customers_out").distinct()
-    by_county = reports.groupBy("fips_code", "event_date").agg(F.sum("customers_out").alias("quarters"))
+    by_county = distinct_reports(readings).groupBy("fips_code", "event_date").agg(F.sum("customers_out").alias("quarters"))
     states = F.broadcast(county_names(readings).select("fips_code", "state"))
     by_day = by_county.join(states, "fips_code").groupBy("state", "event_date").agg(F.sum("quarters").alias("quarters"))
     by_year = by_day.groupBy(F.col("state").alias("reading_state"), F.year("event_date").alias("reading_year")).agg(

@@ -594,3 +594,37 @@ FROM (SELECT event_date, fips_code, state, county, utility, count(*) AS readings
 """
 
 STATEMENTS["provider_county_share"] = PROVIDER_COUNTY_SHARE_SQL
+
+STATE_DISTURBANCES_SQL = f"""
+WITH readings AS MATERIALIZED (
+  SELECT lpad(trim(fips_code, ' '), 5, '0') AS code, state, county, event_timestamp, utility, customers_out
+  FROM ({ANNOTATED_LINES}) WHERE reason IS NULL AND regexp_full_match(trim(fips_code, ' '), '[0-9]{{1,5}}')
+), names AS (
+  SELECT code, state FROM (SELECT code, state, county, count(*) AS n FROM readings GROUP BY ALL)
+  QUALIFY row_number() OVER (PARTITION BY code ORDER BY n DESC, state, county) = 1
+), reports AS (
+  SELECT DISTINCT code, event_timestamp AS t, utility, customers_out AS out FROM readings WHERE customers_out IS NOT NULL
+), counts AS (
+  SELECT state, t, sum(out) AS out FROM reports JOIN names USING (code) GROUP BY ALL
+), estimates AS (
+  SELECT c.state, t, out * 100 / coalesce(coverage_pct, 100.0) AS out
+  FROM counts c LEFT JOIN coverage_history h
+    ON upper(trim(h.state)) = c.state AND h.year <= year(t) AND coverage_pct > 0 AND coverage_pct <= 100
+  QUALIFY row_number() OVER (PARTITION BY c.state, t ORDER BY h.year DESC NULLS LAST, coverage_pct DESC) = 1
+), marked AS (
+  SELECT *, coalesce(lag(out) OVER w > 50000 AND t - lag(t) OVER w <= INTERVAL 15 MINUTES, false) AS goes_on
+  FROM estimates WINDOW w AS (PARTITION BY state ORDER BY t)
+), runs AS (
+  SELECT *, sum(CAST(NOT goes_on AS INTEGER)) OVER (PARTITION BY state ORDER BY t) AS run FROM marked WHERE out > 50000
+), found AS (
+  SELECT state, min(t) AS started_at, max(t) + INTERVAL 15 MINUTES AS ended_at, max(out) AS peak_customers_out
+  FROM runs GROUP BY state, run HAVING max(t) - min(t) >= INTERVAL 45 MINUTES
+)
+SELECT *,
+  (SELECT min(t) FROM estimates e WHERE e.state = f.state AND t >= started_at AND t < ended_at AND out = peak_customers_out) AS peak_at,
+  (SELECT count(DISTINCT code) FROM reports r JOIN names n USING (code)
+   WHERE n.state = f.state AND t >= started_at AND t < ended_at AND out > 0) AS counties
+FROM found f
+"""
+
+STATEMENTS["state_disturbances"] = STATE_DISTURBANCES_SQL

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countyrisk.operators import county_codes
+from countyrisk.operators import county_codes, disturbances, state_thresholds
 from countyrisk.plans.daily import cleaned_readings
 from countyrisk.session import new_run_dir
 from countyrisk.sources import tables
@@ -33,3 +35,21 @@ def repaired_county_days_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def state_outage_hours_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reliability of states and years: hours without power per covered customer."""
     return county_codes.state_outage_hours(repaired_readings(spark, tables_dir), tables.coverage_history(spark, tables_dir))
+
+
+def state_disturbances_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """State-wide disturbances of reportable size, to set beside the officially reported ones."""
+    return disturbances.state_disturbances(repaired_readings(spark, tables_dir), tables.coverage_history(spark, tables_dir))
+
+
+def state_major_thresholds_job(
+    spark: SparkSession, tables_dir: str, first: dt.date | None = None, last: dt.date | None = None, summaries_dir: str | None = None
+) -> DataFrame:
+    """Major-outage threshold of each state for the months from ``first`` to ``last``.
+
+    The monthly summaries are stored under ``summaries_dir``, a fresh folder by default. For
+    other periods pass the table stored there to ``state_thresholds.state_major_thresholds``.
+    """
+    summaries = state_thresholds.monthly_summaries(repaired_county_days_job(spark, tables_dir))
+    stored = overwrite_table(summaries, summaries_dir or new_run_dir(spark, "monthly-maxima"))
+    return state_thresholds.state_major_thresholds(stored, first, last)

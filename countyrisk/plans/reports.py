@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countyrisk.operators import summaries
+from countyrisk.operators import storms, summaries
 from countyrisk.operators.cleaning import clean_provider_lines
 from countyrisk.operators.history import scoring_features
 from countyrisk.operators.scoring import risk_scores
 from countyrisk.plans.daily import county_days
+from countyrisk.schema import MAJOR_OUTAGE_THRESHOLD
 from countyrisk.session import new_run_dir
 from countyrisk.sources import tables
 from countyrisk.sources.sinks import overwrite_table
@@ -94,3 +95,11 @@ def major_outage_spells_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def provider_county_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each utility's share of a county-day's customers out in the per-utility feed."""
     return summaries.provider_county_share(clean_provider_lines(tables.provider_readings(spark, tables_dir)))
+
+
+def storm_footprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where and when each storm caused major outages, from the per-utility feed's coordinates."""
+    readings = clean_provider_lines(tables.provider_readings(spark, tables_dir))
+    # Few readings are this large; stored once, since the storms are found in several steps.
+    large = readings.where(f"customers_out >= {MAJOR_OUTAGE_THRESHOLD}").select("event_timestamp", "latitude", "longitude", "customers_out")
+    return storms.storm_footprints(overwrite_table(large, new_run_dir(spark, "large-outages")))
