@@ -4,7 +4,8 @@ Every element gets a density: its characters per tag, adjusted for how much of
 its text and how many of its tags are links. The densities of an element's
 children are summed; the element with the largest sum holds the content. The
 threshold is the lowest density on the path from that element up to the body:
-branches of the element that fall below it and hold mostly links are left out.
+branches of the element that fall below it and hold mostly links are left out, but
+not within an article element, where they are linked sources or references.
 Where no article or main element marks the content, siblings that reach the threshold
 and headings belong to it too. Elements that state another purpose (menus, footers,
 forms, scripts, adverts, ...) never count as text, unless only their name says so and
@@ -57,14 +58,22 @@ _PURPOSES = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice notices pager pagination popup promo promoted promotion related "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Those that can also be what an article is about, as in "social-history".
+_TOPICS = frozenset("advertising banner comment comments consent notice notices promotion related share sharing social sponsor".split())
+#: Words that say nothing of what a part holds, so the word before them does, as in "social-links".
+_CARRIERS = frozenset(
+    "area bar block body bottom box button buttons container content count feed form group icon icons inner item items left link links "
+    "list panel post posts right row section slot stories thread top unit wrap wrapper".split()
+)
 _NAMES = re.compile(r"[A-Za-z][a-z]*")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "parent", "children", "in_article", "skipped", "named", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
     def __init__(self, tag: str, parent: _Node | None):
         self.tag, self.parent, self.children = tag, parent, []
+        self.in_article = parent is not None and (parent.in_article or parent.tag == "article")
         #: Whether it never counts as text, and whether its name states another purpose.
         self.skipped = self.named = False
         self.chars = self.tags = self.link_chars = self.link_tags = 0
@@ -93,15 +102,28 @@ class _Tree(HTMLParser):
             return
         node = _Node(tag, self.at)
         marked = tag not in ("article", "main")
-        node.skipped = tag in _SKIPPED or (marked and any(n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs))
-        node.named = self._other_purpose(attrs)
+        # An article's own header holds its heading.
+        own_header = tag == "header" and node.in_article
+        node.skipped = (tag in _SKIPPED and not own_header) or (marked and any(n == "hidden" or (n == "aria-hidden" and v == "true") for n, v in attrs))
+        node.named = self._other_purpose(attrs, node.in_article)
         self.at.children.append(node)
         self.at = node
 
     @staticmethod
-    def _other_purpose(attrs: list[tuple[str, str | None]]) -> bool:
-        for name, value in attrs:
-            if name in ("class", "id", "role") and value and not _PURPOSES.isdisjoint(w.lower() for w in _NAMES.findall(value)):
+    def _other_purpose(attrs: list[tuple[str, str | None]], in_article: bool) -> bool:
+        """Whether a class, id or role names another purpose.
+
+        Within an article a header is its own, and a word that can be a topic
+        counts only if it says what the part is, not what it is about.
+        """
+        for label in (part for name, value in attrs if name in ("class", "id", "role") and value for part in value.split()):
+            words = [w.lower() for w in _NAMES.findall(label)]
+            purposes = _PURPOSES.intersection(words)
+            if in_article and purposes:
+                purposes -= {"header"}
+                if words[-1] not in _PURPOSES and words[-1] not in _CARRIERS:
+                    purposes -= _TOPICS
+            if purposes:
                 return True
         return False
 
@@ -209,7 +231,9 @@ def _blocks(root: _Node, threshold: float) -> list[str]:
             if text := " ".join("".join(line).split()):
                 blocks.append(text)
             line = []
-        if item is None or item.skipped or (item is not root and item.density < threshold and 2 * item.link_chars > item.chars and block):
+        if item is None or item.skipped:
+            continue
+        if block and item is not root and not item.in_article and item.density < threshold and 2 * item.link_chars > item.chars:
             continue
         if block:
             waiting.append(None)

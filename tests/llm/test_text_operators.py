@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import html
 import os
 import random
 import zlib
@@ -188,6 +189,50 @@ def test_main_text_in_wrappers_named_for_other_parts():
         assert html_text.main_text(f'<div class="layout has-sidebar"><div id="content-with-comments">{page}</div></div>') == " ".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize(
+    "part, text",
+    [
+        ('<p><a href="/x">A paragraph that is one long link to the report it is about</a></p>', "A paragraph that is one long link to the report it is about"),
+        ('<ul><li><a href="/1">First source</a><li><a href="/2">Second source</a></ul>', "First source Second source"),
+        ('<p class="lead social-history">How people lived.</p>', "How people lived."),
+        ('<header class="article-header"><h1>The heading</h1></header>', "The heading"),
+        ('<div class="social-links"><a href="/s">Send</a></div>', ""),
+        ('<div class="related-posts"><p>Read this too</p></div>', ""),
+        ('<div id="newsletter-top"><p>Get our letter</p></div>', ""),
+        ('<p class="notice">This page has moved.</p>', ""),
+        ("<nav><a href='/'>Home</a></nav><aside>By the way</aside><footer>Filed under</footer>", ""),
+    ],
+)
+def test_parts_of_an_article(part, text):
+    for place in (0, 3, 6):
+        paragraphs = [f"<p>{p}</p>" for p in PARAGRAPHS[:6]]
+        expected = PARAGRAPHS[:place] + [text] * bool(text) + PARAGRAPHS[place:6]
+        page = f"<header><h1>Site</h1></header><article>{''.join(paragraphs[:place] + [part] + paragraphs[place:])}</article><footer>End</footer>"
+        assert html_text.main_text(page) == " ".join(expected)
+
+
+def test_main_text_of_generated_pages():
+    """Pages built from known blocks give back the blocks, whatever stands between and around them."""
+    draw = random.Random(4)
+    # Made-up parts that belong to no article.
+    others = [
+        '<nav><ul><li><a href="/">Home</a></ul></nav>', '<div class="ad">Buy now</div>', "<script>var a = '<p>no</p>';</script>",
+        '<form><label>Name</label><input></form>', '<aside><p>Most read</p></aside>', '<div class="cookie-notice"><p>We use cookies</p></div>',
+        '<section class="comments"><p>Nice post!</p></section>', "<!-- <p>old</p> -->", "<style>p { color: red }</style>",
+    ]
+    for _ in range(200):
+        blocks, inside = [], []
+        for _ in range(draw.randint(2, 12)):
+            words = [f"{draw.choice(['word', 'Tom & Ann', 'a < b', 'é'])}{draw.randint(0, 99)}" for _ in range(draw.randint(5, 60))]
+            blocks.append(" ".join(words))
+            marked_up = [f"<{t}>{html.escape(w)}</{t}>" if (t := draw.choice(["", "", "", "b", "a", "em"])) else html.escape(w) for w in words]
+            tag = draw.choice(["p", "p", "h2", "blockquote", "div"])
+            inside += [f"<{tag}>\n  " + draw.choice([" ", "\n", " \t "]).join(marked_up) + f"</{tag}>", draw.choice(others + [""] * 9)]
+        around = [draw.choice(others) for _ in range(4)]
+        page = f"<html><body>{''.join(around[:2])}<article>{''.join(inside)}</article>{''.join(around[2:])}</body></html>"
+        assert html_text.main_text(page) == " ".join(blocks)
+
+
 def test_page_text_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (3, "no markup", "c"), (4, "<div>" * 20_000 + "deep", "d"), (5, "<p>" + "long " * 100_000, "e")]
     found = html_text.extract_main_text(spark.createDataFrame(rows, "page_id long, html string, text string"))
