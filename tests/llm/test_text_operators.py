@@ -142,6 +142,49 @@ def test_standard_license_notices(name, notice):
     assert [x["license"] for x in licenses.recognise(f"Some code.\n\n{notice}\n\nMore.")] == [name]
 
 
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation.
+"""
+ENDORSEMENT = "3. Neither the name of the copyright holder nor the names of its\n   contributors may be used to endorse or promote products derived from it."
+
+
+def _comment(text, first, each, last):
+    return "\n".join([first, *(each + line for line in text.split("\n")), last])
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        (_comment(APACHE, "/*", " * ", " */\nint x;"), ["Apache-2.0"]),
+        (_comment(APACHE, "#!/bin/sh", "# ", "set -e"), ["Apache-2.0"]),
+        (_comment(BSD + ENDORSEMENT, "//", "// ", "int x;"), ["BSD-3-Clause"]),
+        (BSD, ["BSD-2-Clause"]),
+        ("// SPDX-License-Identifier: Apache-2.0\nint x;", ["Apache-2.0"]),
+        ("/* SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT */", ["GPL-2", "MIT"]),
+        ("The project is licensed under the MIT License.", ["MIT"]),
+        ("This project is licensed under the MIT License - see the file for details.", ["MIT"]),
+        ("This project is not licensed under the MIT License. It is not\nlicensed under the GPL.", []),
+        ("Licensed under the BSD 3-Clause License.", ["BSD-3-Clause"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("Text is available under the Creative Commons Attribution-NonCommercial-NoDerivs 3.0 License.", ["CC-BY-NC-ND-3.0"]),
+        ("Our\nBig\nTool\nAnd\nAll\nOf\nIts\nParts\nAre\nLicensed\nUnder\nThe\nMIT\nLicense", ["MIT"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\nEveryone is permitted to copy and distribute verbatim copies\nof this license document.", ["GPL-3"]),
+        ("Apache License\nVersion 2.0, January 2004\n\nTERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"]),
+        ("She was released under the terms of a new law. The permit and the license were provided as agreed.", []),
+    ],
+)
+def test_licenses_in_comments_tags_and_prose(text, names):
+    assert [x["license"] for x in licenses.recognise(text)] == names
+
+
 def test_license_scan_of_odd_rows(spark):
     rows = [(1, None, "a"), (2, "", "b"), (None, "Licensed under the Apache License, Version 2.0.", "c"), (4, "word " * 200_000, "d")]
     found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string, found string")).collect()
