@@ -37,8 +37,11 @@ from countyrisk.sources.sinks import overwrite_table
 
 SPLIT_COLUMNS = [*COUNTY_DAY_KEYS, TARGET, "split", "split_date", "validation_strategy"]
 LOGISTIC_ROWS_PER_TASK = 250_000
+# Each partition sends statistics of all tree nodes in every pass of a forest, so large
+# inputs get larger partitions, not more of them.
 ROWS_PER_PARTITION = 5_000
-MOST_PARTITIONS = 4096
+SMALL_PARTITIONS = 24
+MOST_ROWS_PER_PARTITION = 250_000
 
 
 def labelled_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,6 +123,11 @@ def prepare_split(days: DataFrame, run_dir: str, allow_fallback: bool = True) ->
     return PreparedSplit(stored, strategy, split_date)
 
 
+def fit_partitions(rows: int) -> int:
+    """Partitions of the training rows: small ones up to a fixed number, which then grow to their full size first."""
+    return max(1, min(SMALL_PARTITIONS, -(-rows // ROWS_PER_PARTITION)), -(-rows // MOST_ROWS_PER_PARTITION))
+
+
 def _fit(model_name: str, train: DataFrame, columns: list[str], weights: dict[int, float]) -> PipelineModel:
     if model_name == "logistic_regression":
         return models.fit_logistic(train, columns, weights)
@@ -156,7 +164,7 @@ def fit_candidates(
     Results keep the fitting order.
     """
     rows = prepared.train.count()
-    partitions = max(1, min(MOST_PARTITIONS, -(-rows // ROWS_PER_PARTITION)))
+    partitions = fit_partitions(rows)
     train = prepared.train.repartition(partitions, *COUNTY_DAY_KEYS).sortWithinPartitions(*COUNTY_DAY_KEYS)
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     plan = [(fs, mn) for fs in (feature_sets or list(FEATURE_SETS)) for mn in (model_names or MODEL_NAMES)]

@@ -66,3 +66,9 @@ def test_candidates_have_the_forests_fitted_alone(spark, small_tables):
     together = training.compare_candidates_job(spark, small_tables).where("model_name = 'random_forest'").select(*keys, "risk_probability")
     assert sorted(map(tuple, alone.collect())) == sorted(map(tuple, together.collect()))
     assert together.count() > 0
+
+
+def test_large_inputs_get_larger_partitions_before_more():
+    assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 120_000)] == [1, 1, 2, 24]
+    assert training.fit_partitions(3_000_000) == 24
+    assert training.fit_partitions(18_000_000) == 72
