@@ -17,13 +17,17 @@ from countyrisk.sources.sinks import overwrite_table
 def repaired_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned readings under their repaired county code.
 
-    All readings with a code are stored in one pass over the raw tables, those
-    that can't be repaired apart from the rest (``quarantined=true``), unchanged.
+    All readings with a code are stored in one pass over the raw tables, with a mark on
+    those that can't be repaired. These are then also kept apart, unchanged, in the run's
+    ``quarantine`` table. The mark is a plain column: a folder for each of its values would
+    make every task sort all of its readings.
     """
     readings = cleaned_readings(spark, tables_dir).where(F.col("fips_code").isNotNull())
     code = county_codes.repaired_code(F.col("fips_code"))
     marked = readings.withColumn("quarantined", code.isNull()).withColumn("fips_code", F.coalesce(code, "fips_code"))
-    stored = overwrite_table(marked, new_run_dir(spark, "repaired-readings"), ["quarantined"])
+    run_dir = new_run_dir(spark, "repaired-readings")
+    stored = overwrite_table(marked, f"{run_dir}/readings")
+    overwrite_table(stored.where("quarantined").drop("quarantined"), f"{run_dir}/quarantine")
     return stored.where(~F.col("quarantined")).drop("quarantined")
 
 

@@ -107,3 +107,12 @@ def test_calibration_keeps_the_number_of_outages(spark, small_tables):
     assert len(totals) == 4
     for _, expected, ones in totals:
         assert expected == pytest.approx(ones)
+
+
+def test_unrepairable_readings_are_kept_apart(spark, small_tables, monkeypatch, scratch):
+    monkeypatch.setattr(repair, "new_run_dir", lambda spark, name: f"{scratch}/{name}")
+    good = repair.repaired_readings(spark, small_tables)
+    apart = spark.read.parquet(f"{scratch}/repaired-readings/quarantine")
+    coded = cleaned_readings(spark, small_tables).where("fips_code IS NOT NULL")
+    assert good.count() + apart.count() == coded.count()
+    assert apart.where(county_codes.repaired_code(F.col("fips_code")).isNotNull()).count() == 0
