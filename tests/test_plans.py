@@ -5,6 +5,7 @@ from __future__ import annotations
 from countyrisk.operators import history
 from countyrisk.operators.rollup import county_day_rollup
 from countyrisk.plans.daily import cleaned_readings
+from countyrisk.plans.quality import repeated_lines
 
 
 def _plan(df) -> str:
@@ -34,3 +35,14 @@ def test_history_features_share_one_window(spark, small_tables):
     windows = [line for line in plan.splitlines() if line.strip().lstrip("+-: ").startswith("Window")]
     assert len(windows) == 1, windows
     assert _no_python(plan)
+
+
+def _below_first_shuffle(plan: str) -> str:
+    return plan[plan.rindex("Exchange") :]
+
+
+def test_repeated_lines_are_dealt_out_before_they_are_compared(spark):
+    lines = spark.createDataFrame([("a", "f"), ("a", "f"), (None, "f"), ("b", "g")], "line string, source_file string")
+    repeats = repeated_lines(lines, "feed")
+    assert "Aggregate" not in _below_first_shuffle(_plan(repeats))
+    assert [tuple(r) for r in repeats.collect()] == [("feed", "f", 3, 2, 1)]
