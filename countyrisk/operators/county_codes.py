@@ -46,9 +46,14 @@ def repaired_county_days(readings: DataFrame, threshold: int = MAJOR_OUTAGE_THRE
 
 
 def distinct_reports(readings: DataFrame) -> DataFrame:
-    """Known counts, each report once: readings of one code, time, utility and count are the same report."""
+    """Known counts, each report once: readings of one code, time, utility and count are the same report.
+
+    Readings are dealt out by county and day first, so a task compares those of its own
+    county-days only, however much input a scan task reads.
+    """
     known = readings.where(F.col("customers_out").isNotNull())
-    return known.select("fips_code", "event_timestamp", "event_date", "utility", "customers_out").distinct()
+    reports = known.select("fips_code", "event_timestamp", "event_date", "utility", "customers_out")
+    return reports.repartition("fips_code", "event_date").distinct()
 
 
 def state_outage_hours(readings: DataFrame, coverage: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from countyrisk.operators import history
+from countyrisk.operators.county_codes import distinct_reports
 from countyrisk.operators.rollup import county_day_rollup
 from countyrisk.plans.daily import cleaned_readings
 from countyrisk.plans.quality import repeated_lines
@@ -46,3 +47,9 @@ def test_repeated_lines_are_dealt_out_before_they_are_compared(spark):
     repeats = repeated_lines(lines, "feed")
     assert "Aggregate" not in _below_first_shuffle(_plan(repeats))
     assert [tuple(r) for r in repeats.collect()] == [("feed", "f", 3, 2, 1)]
+
+
+def test_reports_are_dealt_out_before_they_are_compared(spark, small_tables):
+    plan = _plan(distinct_reports(cleaned_readings(spark, small_tables)))
+    assert plan.count("Exchange") == 1
+    assert "Aggregate" not in _below_first_shuffle(plan)
