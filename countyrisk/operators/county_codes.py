@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from countyrisk.operators.ordering import deal_out
 from countyrisk.operators.rollup import county_day_rollup
 from countyrisk.schema import MAJOR_OUTAGE_THRESHOLD
 
@@ -53,7 +54,7 @@ def distinct_reports(readings: DataFrame) -> DataFrame:
     """
     known = readings.where(F.col("customers_out").isNotNull())
     reports = known.select("fips_code", "event_timestamp", "event_date", "utility", "customers_out")
-    return reports.repartition("fips_code", "event_date").distinct()
+    return deal_out(reports, "fips_code", "event_date").distinct()
 
 
 def state_outage_hours(readings: DataFrame, coverage: DataFrame) -> DataFrame:
