@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from countyrisk.functions.parsing import lenient_count, reading_time, strict_long
+from countyrisk.functions.parsing import TIME_FORMATS, lenient_count, reading_time, strict_long
 from countyrisk.functions.text import normalize_county, normalize_state
 from countyrisk.operators.cleaning import clean_readings, standardize
 from countyrisk.schema import CLEAN_COLUMNS, RAW_OUTAGE_SCHEMA
@@ -172,3 +172,26 @@ def test_rules_match_plain_statements(spark, names, counts):
     rows = cf.select(strict_long(F.col("t")), lenient_count(F.col("t"))).collect()
     assert [r[0] for r in rows] == [_strict_rule(c) for c in counts]
     assert [r[1] for r in rows] == [_lenient_rule(c) for c in counts]
+
+
+def test_layouts_that_are_left_out_would_not_have_fitted(spark):
+    texts = [t for t, _ in TIME_CASES] + ["+12021-03-07 01:02:03", "3-7-2021 4:15", "3/7/2021 4-15", "3/7/+12021", "2021/03/07 04:15:00", " 3/7/2021", ":/-"]
+    texts = spark.createDataFrame([(t,) for t in texts], "text string")
+    text = F.col("text")
+    for layout in TIME_FORMATS:
+        plain = F.try_to_timestamp(text, F.lit(layout))
+        fitting = texts.where(plain.isNotNull()).select("text", plain.cast("string").alias("want"), reading_time(text).cast("string").alias("got"))
+        for row in fitting.collect():
+            assert row["got"] == row["want"], (layout, row["text"])
+
+
+def test_dropping_lines_needs_no_cleaned_names(spark, capsys):
+    rows = [("01001", " autauga COUNTY", "al", 5, "3/7/2021 4:15"), ("01001", None, "al", 5, "3/7/2021"), ("01001", "x", None, 5, "3/7/2021")]
+    lines = spark.createDataFrame(rows, "fips_code string, county string, state string, sum bigint, run_start_time string")
+    cleaned = clean_readings(lines.repartition(1))
+    assert [r["county"] for r in cleaned.collect()] == ["Autauga"]
+    capsys.readouterr()
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    dropping = [line for line in plan.splitlines() if "Filter" in line]
+    assert dropping and not any("initcap" in line for line in dropping)
