@@ -72,3 +72,8 @@ def test_large_inputs_get_larger_partitions_before_more():
     assert [training.fit_partitions(n) for n in (0, 5_000, 5_001, 120_000)] == [1, 1, 2, 24]
     assert training.fit_partitions(3_000_000) == 24
     assert training.fit_partitions(18_000_000) == 72
+
+
+def test_forests_in_parts_get_few_partitions_and_share_the_cores():
+    assert [training.part_partitions(n) for n in (600_000, 4_000_000, 30_000_000)] == [4, 4, 30]
+    assert [training.parts_at_once(12, n) for n in (4, 5, 30)] == [4, 3, 1]
