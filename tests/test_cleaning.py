@@ -195,3 +195,15 @@ def test_dropping_lines_needs_no_cleaned_names(spark, capsys):
     plan = capsys.readouterr().out
     dropping = [line for line in plan.splitlines() if "Filter" in line]
     assert dropping and not any("initcap" in line for line in dropping)
+
+
+def test_each_time_and_count_is_read_from_its_text_once(spark, capsys):
+    rows = [("01001", "Autauga", "al", "5", "3/7/2021 4:15"), ("01001", "Autauga", "al", "-5", "3/7/2021"), ("01001", "Autauga", "al", "x", "no time")]
+    lines = spark.createDataFrame(rows, "fips_code string, county string, state string, sum string, run_start_time string")
+    cleaned = clean_readings(lines.repartition(1))
+    capsys.readouterr()
+    cleaned.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("M/d/yyyy H:mm") == 1
+    assert plan.count("try_cast(trim(replace(") == 1
+    assert [(r["event_timestamp"], r["customers_out"]) for r in cleaned.collect()] == [(dt.datetime(2021, 3, 7, 4, 15), 5)]
